@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from logtables.functions.payloads import json_fields_as_text, wire_type_errors
 from logtables.functions.times import parse_event_time
-from logtables.schemas import WIRE, WIRE_FIELDS, WIRE_TO_LOG
+from logtables.schemas import LOG_COLUMNS, WIRE, WIRE_FIELDS, WIRE_TO_LOG
 
 # Identity of a topic record.
 RECORD_KEY = ("partition", "offset")
@@ -120,3 +120,18 @@ def field_type_errors(records: DataFrame, keys: Sequence[str] = RECORD_KEY) -> D
         records.select(*keys, F.explode(errors).alias("error"))
         .select(*keys, F.col("error.field").alias("field"), F.col("error.raw").alias("raw"))
     )
+
+
+def combine_live_and_history(live_logs: DataFrame, history_logs: DataFrame) -> DataFrame:
+    """Normalized live records and normalized history documents as one log table, duplicates kept.
+
+    ``source`` is ``live`` or ``history``; ``ref`` is ``partition:offset`` for a record and the
+    document id for a document.
+    """
+    live = live_logs.select(
+        F.lit("live").alias("source"),
+        F.concat_ws(":", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("ref"),
+        *LOG_COLUMNS,
+    )
+    history = history_logs.select(F.lit("history").alias("source"), F.col("doc_id").alias("ref"), *LOG_COLUMNS)
+    return live.unionByName(history)

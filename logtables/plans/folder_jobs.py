@@ -9,12 +9,21 @@ returns a DataFrame; jobs that write tables put them under the session's shared
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from logtables.operators import alerts, dashboards, delivery, metrics, normalize, reports
-from logtables.session import use_utc
+from pyspark.sql import functions as F
+
+from logtables.functions.names import snake_case
+from logtables.operators import alerts, conform, dashboards, delivery, metrics, normalize, reports
+from logtables.plans import backfill, hybrid, live
+from logtables.plans.layout import SINKS, Tables, read_sink, written_rows
+from logtables.schemas import ALERT_COLUMNS, LOG_COLUMNS, METRIC_COLUMNS
+from logtables.session import run_dir, use_utc
+from logtables.sinks import tables as sinks
+from logtables.sources.history import history_or_empty as load_history
 from logtables.sources.history import profile_history as _profile_history
 from logtables.sources.history import read_log_history
-from logtables.sources.topic import read_topic
+from logtables.sources.topic import read_topic, read_topic_stream
+from logtables.streaming import metrics as streaming_metrics
+from logtables.streaming.writers import start_table_stream
 
 # The one-day range the range examples use.
 DAY_START = "2026-03-05T00:00:00Z"
@@ -231,3 +240,164 @@ def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return _profile_history(read_log_history(spark, table_path(data_dir, "log_documents")))
+
+
+# Sinks and table layout.
+
+
+def snake_case_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    columns = log_documents(spark, data_dir).columns
+    rows = [(i + 1, name, snake_case(name)) for i, name in enumerate(columns)]
+    return spark.createDataFrame(rows, "position int, name string, snake_name string")
+
+
+def append_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored logs written as batch 0 of ``store``, replayed, then an empty batch 1."""
+    store = log_store(spark, data_dir)
+    path = f"{run_dir(spark, 'append-batch')}/raw_logs"
+    sinks.append_batch(store, path, "store", 0)
+    sinks.append_batch(store, path, "store", 0)
+    sinks.append_batch(store.limit(0), path, "store", 1)
+    table = spark.read.parquet(path)
+    return table.select(
+        "source", F.col("batch_id").cast("bigint").alias("batch_id"), *[c for c in store.columns]
+    )
+
+
+def conform_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, rejects = conform.conform_to_table(normalize.normalize_logs(log_messages(spark, data_dir)))
+    return rejects.select("partition", "offset", "column", "length")
+
+
+def partition_logs_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    path = f"{run_dir(spark, 'logs-by-date')}/log_store"
+    sinks.partition_logs_by_date(log_store(spark, data_dir), path)
+    return spark.read.parquet(path).groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def combine_live_and_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    live = normalize.normalize_logs(log_messages(spark, data_dir))
+    history = normalize.normalize_documents(log_documents(spark, data_dir))
+    return normalize.combine_live_and_history(live, history)
+
+
+def dashboards_both_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboards.level_counts(combine_live_and_history(spark, data_dir))
+
+
+# History backfill.
+
+
+def history_or_empty(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    return load_history(spark, table_path(data_dir, "log_documents"))
+
+
+def _sink_rows(spark: SparkSession, tables: Tables, source: str) -> DataFrame:
+    zeros = spark.createDataFrame([(sink, 0) for sink in SINKS], "sink string, rows bigint")
+    held = written_rows(spark, tables, by=("source",)).where(F.col("source") == source).select("sink", "rows")
+    return zeros.unionByName(held).groupBy("sink").agg(F.sum("rows").cast("bigint").alias("rows"))
+
+
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_history(spark, table_path(data_dir, "log_documents"), keep=("_id",))
+
+
+def run_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    tables = Tables(run_dir(spark, "backfill"))
+    backfill.run_backfill(spark, _history(spark, data_dir), tables)
+    return _sink_rows(spark, tables, backfill.HISTORY)
+
+
+def backfill_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The backfill run twice into the same tables; its raw rows afterwards."""
+    use_utc(spark)
+    tables = Tables(run_dir(spark, "backfill-rerun"))
+    for _ in range(2):
+        backfill.run_backfill(spark, _history(spark, data_dir), tables)
+    return backfill.backfill_raw_logs(spark, tables)
+
+
+# Live stream.
+
+
+def topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    use_utc(spark)
+    return read_topic_stream(spark, table_path(data_dir, "log_messages"), max_files_per_trigger=max_files_per_trigger)
+
+
+def _live_run(spark: SparkSession, data_dir: str, label: str, sinks_: tuple[str, ...]) -> Tables:
+    root = run_dir(spark, label)
+    tables = Tables(f"{root}/tables")
+    live.start_live(topic_stream(spark, data_dir), tables, f"{root}/checkpoints", sinks=sinks_).await_all()
+    return tables
+
+
+def _live_table(spark: SparkSession, tables: Tables, sink: str) -> DataFrame:
+    table = read_sink(spark, tables.path(sink))
+    return table.where(F.col("source") == live.LIVE)
+
+
+def _split_ref(table: DataFrame, columns: list[str]) -> DataFrame:
+    parts = F.split(F.col("ref"), ":")
+    return table.select(
+        parts[0].cast("int").alias("partition"), parts[1].cast("bigint").alias("offset"), *columns
+    )
+
+
+def run_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = _live_run(spark, data_dir, "live", SINKS)
+    return _sink_rows(spark, tables, live.LIVE)
+
+
+def stream_raw_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = _live_run(spark, data_dir, "stream-raw", ("raw_logs",))
+    return _split_ref(_live_table(spark, tables, "raw_logs"), LOG_COLUMNS)
+
+
+def stream_service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = _live_run(spark, data_dir, "stream-metrics", ("service_metrics",))
+    return _live_table(spark, tables, "service_metrics").select(*METRIC_COLUMNS)
+
+
+def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = _live_run(spark, data_dir, "stream-alerts", ("alerts",))
+    return _split_ref(_live_table(spark, tables, "alerts"), ALERT_COLUMNS)
+
+
+def stream_error_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = run_dir(spark, "stream-error-rate")
+    path = f"{root}/error_rate_alerts"
+    alerts_stream = streaming_metrics.stream_error_rate_alerts(live.live_logs(topic_stream(spark, data_dir)))
+    start_table_stream(alerts_stream, path, f"{root}/checkpoints/error_rate_live", live.LIVE).awaitTermination()
+    table = read_sink(spark, path)
+    if table is None:
+        return spark.createDataFrame(
+            [], "window_start timestamp, window_end timestamp, service string, events bigint, errors bigint"
+        )
+    return table.select("window_start", "window_end", "service", "events", "errors")
+
+
+def run_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
+    use_utc(spark)
+    root = run_dir(spark, "hybrid")
+    tables = Tables(f"{root}/tables")
+    hybrid.run_hybrid(spark, topic_stream(spark, data_dir), _history(spark, data_dir), tables, f"{root}/checkpoints")
+    zeros = spark.createDataFrame(
+        [(source, sink, 0) for source in (live.LIVE, backfill.HISTORY) for sink in SINKS],
+        "source string, sink string, rows bigint",
+    )
+    held = written_rows(spark, tables, by=("source",))
+    return zeros.unionByName(held).groupBy("source", "sink").agg(F.sum("rows").cast("bigint").alias("rows"))
+
+
+def write_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows written per source, table and batch by a hybrid run (live and history)."""
+    use_utc(spark)
+    root = run_dir(spark, "write-counts")
+    tables = Tables(f"{root}/tables")
+    hybrid.run_hybrid(spark, topic_stream(spark, data_dir), _history(spark, data_dir), tables, f"{root}/checkpoints")
+    return written_rows(spark, tables, by=("source", "batch_id")).select(
+        "source", F.col("sink").alias("table"), F.col("batch_id").cast("bigint").alias("batch_id"), "rows"
+    )
