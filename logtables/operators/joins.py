@@ -1,21 +1,28 @@
-"""Joins against small reference tables, broadcast only behind a checked size bound."""
+"""Joins against small tables, broadcast only behind a checked size bound."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most rows a reference side may have to be broadcast to every task.
+# Most rows a side may have to be broadcast to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def semi_join_small(left: DataFrame, right: DataFrame, on: str, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Rows of ``left`` whose ``on`` value appears in ``right`` (each left row at most once).
+def join_small(
+    left: DataFrame, right: DataFrame, on: str, how: str = "inner", row_limit: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
+    """Join ``left`` with a side expected to be small.
 
-    ``right`` is counted first; it is broadcast when it holds at most ``row_limit`` distinct keys,
-    and otherwise joined with a shuffle on the key.
+    ``right`` is counted first and broadcast only when it holds at most ``row_limit`` rows; a larger
+    side is joined with a shuffle on the key instead.
     """
+    if right.count() <= row_limit:
+        right = F.broadcast(right)
+    return left.join(right, on=on, how=how)
+
+
+def semi_join_small(left: DataFrame, right: DataFrame, on: str, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Rows of ``left`` whose ``on`` value appears in ``right``, each at most once."""
     keys = right.select(on).where(F.col(on).isNotNull()).distinct()
-    if keys.count() <= row_limit:
-        keys = F.broadcast(keys)
-    return left.join(keys, on=on, how="left_semi")
+    return join_small(left, keys, on, "left_semi", row_limit)

@@ -401,3 +401,8 @@ def write_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return written_rows(spark, tables, by=("source", "batch_id")).select(
         "source", F.col("sink").alias("table"), F.col("batch_id").cast("bigint").alias("batch_id"), "rows"
     )
+
+
+def live_service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute service metrics over every timed topic record, as a batch with no watermark."""
+    return metrics.service_metrics(normalize.normalize_logs(log_messages(spark, data_dir)))
