@@ -17,3 +17,14 @@ def names() -> list[str]:
 def load(name: str) -> str:
     """The reference SQL of one query."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()
+
+
+def without_alert_time(name: str) -> str:
+    """SQL for an alert query's columns other than ``alert_time``, which is the processing time."""
+    return resources.files(__name__).joinpath("without_alert_time", f"{name}.sql").read_text()
+
+
+def alert_queries() -> list[str]:
+    """Alert queries that have SQL for every column but ``alert_time``."""
+    folder = resources.files(__name__).joinpath("without_alert_time")
+    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

@@ -49,7 +49,7 @@ def sf0001() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    path = os.path.join(data_root(), "..", "odd") if not os.path.isdir(os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    path = os.path.join(data_root(), "odd")
     if not os.path.isdir(path):
         pytest.skip("no odd-rows folder beside the scale folders")
     return path
@@ -66,3 +66,8 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 @pytest.fixture(scope="session")
 def duck_sf001(sf001):
     return duck(sf001)
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    return duck(odd_dir)

@@ -24,11 +24,20 @@ ORDERED = {
 }
 
 
-@pytest.mark.parametrize("name", reference_sql.names())
-def test_matches_reference_sql(name, spark, sf001, duck_sf001):
-    job = getattr(folder_jobs, name)
-    result = job(spark, sf001)
-    expected = duck_sf001.execute(reference_sql.load(name)).fetchall()
-    columns = [d[0] for d in duck_sf001.description]
+def _check(spark, name, folder, con):
+    result = getattr(folder_jobs, name)(spark, folder)
+    expected = con.execute(reference_sql.load(name)).fetchall()
+    columns = [d[0] for d in con.description]
     assert result.columns == columns
     assert_same_rows(result.collect(), expected, ORDERED.get(name))
+
+
+@pytest.mark.parametrize("name", reference_sql.names())
+def test_matches_reference_sql(name, spark, sf001, duck_sf001):
+    _check(spark, name, sf001, duck_sf001)
+
+
+@pytest.mark.parametrize("name", reference_sql.names())
+def test_matches_reference_sql_on_odd_rows(name, spark, odd_dir, duck_odd):
+    """The copy with nulls, repeated rows and repeated keys."""
+    _check(spark, name, odd_dir, duck_odd)
