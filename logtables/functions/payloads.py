@@ -32,20 +32,22 @@ def is_json_object(text: Column | str) -> Column:
     return json_fields_as_text(text).isNotNull()
 
 
-def wire_type_errors(text: Column | str) -> Column:
+def wire_type_errors(
+    fields_text: Column | str, kinds: dict[str, Column | str], nodes: dict[str, Column | str]
+) -> Column:
     """An array of ``struct(field, raw)``: each wire field present with a non-null value of the wrong
     JSON type, and that value's JSON text (a string keeps its quotes).
 
     ``status`` needs an integer literal within 32 bits, ``latencyMs`` one within 64 bits, and the
     other fields a JSON string.  Keys match case-sensitively; missing keys and nulls are no error.
+    The inputs are columns computed once per record: the payload's fields as JSON text
+    (``fields_text``) and, per wire field, its value as a variant (``nodes``) and that value's
+    ``schema_of_variant`` (``kinds``).
     """
-    text = _col(text)
-    parsed = F.try_parse_json(text)
-    as_text = json_fields_as_text(text)
+    as_text = _col(fields_text)
     errors = []
     for field in WIRE.fieldNames():
-        node = F.variant_get(parsed, f"$.{field}", "variant")
-        kind = F.schema_of_variant(node)
+        node, kind = _col(nodes[field]), _col(kinds[field])
         present = node.isNotNull() & (kind != F.lit("VOID"))
         if field in _INTEGER_FIELDS:
             fits = (kind == F.lit("BIGINT")) & F.try_variant_get(node, "$", _INTEGER_FIELDS[field]).isNotNull()

@@ -30,6 +30,13 @@ def parse_event_time(text: Column | str) -> Column:
     truncated.  Impossible dates, bare times or years, epoch numbers and junk give null.
     """
     text = F.col(text) if isinstance(text, str) else text
+    # The text is bound once as a lambda variable: when a filter on the result is pushed below the
+    # projection that produced the text (such as a JSON parse), the parse is inlined once, not once
+    # per reference.
+    return F.transform(F.array(text), _parse_one)[0]
+
+
+def _parse_one(text: Column) -> Column:
     with_time = F.regexp_replace(text, _BARE_DATE, "$1T00:00:00")
     zoned = F.when(with_time.rlike(_HAS_ZONE), with_time).otherwise(F.concat(with_time, F.lit("Z")))
     return F.when(text.rlike(ISO_EVENT_TIME), zoned.try_cast("timestamp"))
@@ -66,10 +73,10 @@ def to_utc_timestamp_literal(value: str | dt.datetime | None) -> Column | None:
     """A timestamp literal for a range bound given as ISO text or a datetime (naive means UTC)."""
     if value is None:
         return None
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is None:
-            value = value.replace(tzinfo=dt.timezone.utc)
-        micros = int(value.timestamp()) * MICROS_PER_SECOND + value.microsecond
-        return F.timestamp_micros(F.lit(micros))
-    parsed = parse_event_time(F.lit(value))
-    return parsed
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    delta = value - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    micros = (delta.days * 86_400 + delta.seconds) * MICROS_PER_SECOND + delta.microseconds
+    return F.timestamp_micros(F.lit(micros))

@@ -113,11 +113,27 @@ def untimed_rejects(records: DataFrame, keys: Sequence[str] = RECORD_KEY) -> Dat
 def field_type_errors(records: DataFrame, keys: Sequence[str] = RECORD_KEY) -> DataFrame:
     """One row per record and wire field whose JSON value has the wrong type, with its JSON text.
 
-    These are the values permissive parsing silently nulls or turns into text.
+    These are the values permissive parsing silently nulls or turns into text.  The payload is
+    parsed once per record into a variant and once into a map of field texts; each step is its own
+    projection so neither parse is repeated per field.
     """
-    errors = wire_type_errors(_payload())
+    text = _payload()
+    fields = WIRE.fieldNames()
+    parsed = records.select(*keys, F.try_parse_json(text).alias("j"), json_fields_as_text(text).alias("m"))
+    nodes = parsed.select(
+        *keys, "m", *[F.variant_get("j", f"$.{name}", "variant").alias(f"v{i}") for i, name in enumerate(fields)]
+    )
+    kinds = nodes.select(
+        *keys, "m", *[f"v{i}" for i in range(len(fields))],
+        *[F.schema_of_variant(f"v{i}").alias(f"k{i}") for i in range(len(fields))],
+    )
+    errors = wire_type_errors(
+        "m",
+        {name: f"k{i}" for i, name in enumerate(fields)},
+        {name: f"v{i}" for i, name in enumerate(fields)},
+    )
     return (
-        records.select(*keys, F.explode(errors).alias("error"))
+        kinds.select(*keys, F.explode(errors).alias("error"))
         .select(*keys, F.col("error.field").alias("field"), F.col("error.raw").alias("raw"))
     )
 

@@ -21,9 +21,18 @@ def _file_glob(path: str) -> str:
     return f"{head}[{tail}]"
 
 
-def read_topic(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """All records of an exported topic as a batch DataFrame."""
-    return spark.read.format(file_format).schema(TOPIC).load(path)
+def read_topic(spark: SparkSession, path: str, file_format: str = "parquet", min_splits: int | None = None) -> DataFrame:
+    """All records of an exported topic as a batch DataFrame.
+
+    Decoding payloads is the CPU-heavy step, so an export read as fewer splits than there are task
+    slots (``min_splits``, by default the default parallelism) is spread over that many.  A large
+    export already has more splits than slots and is left as read.
+    """
+    records = spark.read.format(file_format).schema(TOPIC).load(path)
+    slots = min_splits or spark.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < slots:
+        records = records.repartition(slots)
+    return records
 
 
 def read_topic_stream(
