@@ -36,15 +36,23 @@ class LiveJob:
 
     queries: dict[str, StreamingQuery] = field(default_factory=dict)
 
-    def await_all(self) -> None:
-        """Wait for every query; the first failure stops the others and is raised."""
+    def await_all(self, poll_seconds: float = 1.0) -> None:
+        """Wait until every query has ended.  The first query to fail stops the others and its error
+        is raised, whichever query it is."""
+        pending = list(self.queries.values())
         try:
-            for query in self.queries.values():
-                query.awaitTermination()
+            while pending:
+                for query in list(pending):
+                    if query.awaitTermination(poll_seconds):
+                        pending.remove(query)
         except Exception:
             self.stop()
             raise
 
+    def failed(self) -> bool:
+        """True when a query has ended with an error."""
+        return any(not q.isActive and q.exception() is not None for q in self.queries.values())
+
     def stop(self) -> None:
         for query in self.queries.values():
             if query.isActive:

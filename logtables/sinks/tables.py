@@ -96,13 +96,20 @@ def append_jdbc(
     return rejects
 
 
-def partition_logs_by_date(logs: DataFrame, path: str, num_slices: int | None = None) -> None:
+def partition_logs_by_date(
+    logs: DataFrame, path: str, *, by_time_range: bool = False, max_records_per_file: int | None = None
+) -> None:
     """Write ``logs`` unchanged as a Parquet table partitioned by ``event_date`` (UTC).
 
-    Rows are range-partitioned on ``event_time`` first, so each writer holds one contiguous, sampled
-    slice of time: a busy day is split across several writers, and each writer touches one or two
-    dates instead of keeping a file open for every date.
+    Stored logs arrive mostly in time order, so each input split holds one or a few dates and is
+    written as read, with no shuffle; a split that holds rows of several dates writes one file per
+    date.  ``by_time_range`` first range-partitions on ``event_time`` (a sampled, balanced shuffle of
+    the whole table) for input in no useful order.  ``max_records_per_file`` caps file size.
     """
     dated = logs.withColumn("event_date", utc_date("event_time"))
-    ranged = dated.repartitionByRange(num_slices, "event_time") if num_slices else dated.repartitionByRange("event_time")
-    ranged.write.mode("overwrite").partitionBy("event_date").parquet(path)
+    if by_time_range:
+        dated = dated.repartitionByRange("event_time")
+    writer = dated.write.mode("overwrite").partitionBy("event_date")
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
+    writer.parquet(path)

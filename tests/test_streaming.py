@@ -107,3 +107,18 @@ def test_stream_alerts_have_one_time_per_batch(spark, sf0001):
     assert alerts.where(F.col("status") >= 500).count() + alerts.where(
         (F.col("status") < 500) | F.col("status").isNull()
     ).count() == alerts.count()
+
+
+def test_one_failing_query_stops_the_job(spark):
+    root = tempfile.mkdtemp(prefix="stream-job-fail-")
+    landing = f"{root}/landing"
+    payload = wire("2025-01-01T10:00:00Z", "ERROR", "web", 500, 10)
+    spark.createDataFrame([record(payload, 0)], TOPIC).write.parquet(landing)
+    tables = Tables(f"{root}/tables")
+    os.makedirs(tables.root)
+    with open(tables.alerts, "w") as handle:
+        handle.write("a file where the alerts table should go")
+    job = live.start_live(read_topic_stream(spark, landing), tables, f"{root}/checkpoints", trigger="1 second")
+    with pytest.raises(StreamingQueryException):
+        job.await_all()
+    assert not any(q.isActive for q in job.queries.values())
