@@ -28,3 +28,12 @@ def alert_queries() -> list[str]:
     """Alert queries that have SQL for every column but ``alert_time``."""
     folder = resources.files(__name__).joinpath("without_alert_time")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
+
+
+def check(name: str, **parameters: object) -> str:
+    """SQL the tests use for answers that are not a query's exact rows: bounds, exact inputs of an
+    estimate, counts.  ``parameters`` fill ``@name@`` placeholders."""
+    text = resources.files(__name__).joinpath("checks", f"{name}.sql").read_text()
+    for key, value in parameters.items():
+        text = text.replace(f"@{key}@", str(value))
+    return text

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from logtables.functions.names import snake_case
 from logtables.operators import alerts, conform, dashboards, delivery, metrics, normalize, reports
+from logtables.operators import catalog as catalog_reports
 from logtables.plans import backfill, hybrid, live
 from logtables.plans.layout import SINKS, Tables, read_sink, written_rows
+from logtables.plans.layout import raw_rows as layout_raw_rows
 from logtables.schemas import ALERT_COLUMNS, LOG_COLUMNS, METRIC_COLUMNS
 from logtables.session import run_dir, use_utc
 from logtables.sinks import tables as sinks
@@ -22,6 +24,7 @@ from logtables.sources.history import history_or_empty as load_history
 from logtables.sources.history import profile_history as _profile_history
 from logtables.sources.history import read_log_history
 from logtables.sources.topic import read_topic, read_topic_stream
+from logtables.streaming import dedupe
 from logtables.streaming import metrics as streaming_metrics
 from logtables.streaming.writers import start_table_stream
 
@@ -406,3 +409,28 @@ def write_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def live_service_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute service metrics over every timed topic record, as a batch with no watermark."""
     return metrics.service_metrics(normalize.normalize_logs(log_messages(spark, data_dir)))
+
+
+# Catalog reports and deduplicated stream.
+
+
+def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _read(spark, data_dir, "service_catalog")
+
+
+def team_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_reports.team_health(log_store(spark, data_dir), _catalog(spark, data_dir))
+
+
+def catalog_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog_reports.catalog_coverage(log_store(spark, data_dir), _catalog(spark, data_dir))
+
+
+def stream_deduplicated_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live raw-log stream without redelivered copies, read back from its table."""
+    root = run_dir(spark, "stream-dedupe")
+    path = f"{root}/raw_logs"
+    records = dedupe.drop_redeliveries(topic_stream(spark, data_dir))
+    logs = live.live_logs(records)
+    start_table_stream(layout_raw_rows(logs), path, f"{root}/checkpoints/raw_dedupe", live.LIVE).awaitTermination()
+    return _split_ref(read_sink(spark, path), LOG_COLUMNS)

@@ -21,13 +21,7 @@ def test_alerts_match_sql(name, spark, sf001, duck_sf001):
 
 def test_latency_percentiles_rank_error(spark, sf001, duck_sf001):
     result = folder_jobs.latency_percentiles(spark, sf001).collect()
-    groups = duck_sf001.execute(
-        """
-        SELECT to_timestamp((epoch_us(event_time) // 3600000000) * 3600) AS hour, service,
-               list(latency_ms) FILTER (WHERE latency_ms IS NOT NULL) AS values
-          FROM log_store GROUP BY ALL
-        """
-    ).fetchall()
+    groups = duck_sf001.execute(reference_sql.check("latency_values_by_hour")).fetchall()
     assert len(result) == len(groups)
     exact = {(h.replace(tzinfo=None), s): v for h, s, v in groups}
     for row in result:
@@ -45,15 +39,8 @@ def test_latency_percentiles_rank_error(spark, sf001, duck_sf001):
 
 def test_active_users_estimate(spark, sf001, duck_sf001):
     result = folder_jobs.active_users_by_service(spark, sf001).collect()
-    exact = dict(
-        ((d, s), n)
-        for d, s, n in duck_sf001.execute(
-            """
-            SELECT CAST(event_time AT TIME ZONE 'UTC' AS DATE) AS day, service, count(DISTINCT user_id)
-              FROM log_store GROUP BY ALL
-            """
-        ).fetchall()
-    )
+    rows = duck_sf001.execute(reference_sql.check("distinct_users_by_day")).fetchall()
+    exact = {(d, s): n for d, s, n in rows}
     assert len(result) == len(exact)
     errors = []
     for row in result:
@@ -64,3 +51,9 @@ def test_active_users_estimate(spark, sf001, duck_sf001):
         errors.append(abs(row["users"] - true) / true)
     assert max(errors) <= 0.10
     assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_deduplicated_stream_keeps_one_copy(spark, sf001, duck_sf001):
+    result = folder_jobs.stream_deduplicated_logs(spark, sf001).drop("partition", "offset")
+    expected = duck_sf001.execute(reference_sql.check("deduplicated_logs_without_key")).fetchall()
+    assert_same_rows(result.collect(), expected)

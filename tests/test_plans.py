@@ -53,6 +53,8 @@ BATCH_QUERIES = [
     "combine_live_and_history",
     "dashboards_both_paths",
     "live_service_metrics",
+    "team_health",
+    "catalog_coverage",
 ]
 
 

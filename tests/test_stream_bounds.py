@@ -13,32 +13,9 @@ import pytest
 from logtables.operators import reference_sql
 from logtables.plans import folder_jobs
 
-NORMALIZED = reference_sql.load("normalize_logs").split("SELECT \"partition\", \"offset\", event_time")[0]
-
-
 def _bounds(con, seconds: int):
-    window = f"(epoch_us(event_time) // {seconds * 1_000_000})"
-    sql = NORMALIZED + f"""
-    , ordered AS (
-      SELECT *, max(event_time) OVER (ORDER BY append_time, "partition", "offset"
-                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
-        FROM normalized
-    ), final AS (
-      SELECT max(event_time) - INTERVAL 5 MINUTE AS mark FROM normalized
-    ), windows AS (
-      SELECT {window} AS w, service, status, latency_ms,
-             ({window} + 1) * {seconds} <= epoch(seen - INTERVAL 5 MINUTE) AS late
-        FROM ordered
-    )
-    SELECT w, service,
-           count(*) AS b_events, count(*) FILTER (WHERE status >= 500) AS b_errors,
-           count(*) FILTER (WHERE NOT coalesce(late, false)) AS f_events,
-           count(*) FILTER (WHERE status >= 500 AND NOT coalesce(late, false)) AS f_errors
-      FROM windows, final
-     WHERE (w + 1) * {seconds} <= epoch(final.mark)
-     GROUP BY ALL
-    """
-    return {(w, s): counts for w, s, *counts in con.execute(sql).fetchall()}
+    rows = con.execute(reference_sql.check("stream_window_bounds", seconds=seconds)).fetchall()
+    return {(w, s): counts for w, s, *counts in rows}
 
 
 def _check(rows, bounds, seconds):
@@ -75,6 +52,5 @@ def test_stream_error_rate_alerts_within_bounds(spark, sf001, duck_sf001):
 @pytest.mark.parametrize("sink", ["raw_logs", "alerts"])
 def test_run_live_exact_sinks(spark, sf001, duck_sf001, sink):
     rows = {r["sink"]: r["rows"] for r in folder_jobs.run_live(spark, sf001).collect()}
-    normalized = NORMALIZED + " SELECT count(*), count(*) FILTER (WHERE status >= 500 OR latency_ms > 2000) FROM normalized"
-    raw, alerts = duck_sf001.execute(normalized).fetchall()[0]
+    raw, alerts = duck_sf001.execute(reference_sql.check("live_sink_counts")).fetchall()[0]
     assert rows[sink] == {"raw_logs": raw, "alerts": alerts}[sink]
