@@ -18,13 +18,14 @@ def redelivered_messages(records: DataFrame) -> DataFrame:
     """Payloads (JSON objects) held by two or more records, byte for byte.
 
     Names the first copy (earliest append time, then lower partition, then lower offset), the number
-    of copies and the latest append time.  All three are partial aggregates, so a payload with very
-    many copies is reduced in each task before the shuffle.
+    of copies and the latest append time.  Records are grouped by the SHA-256 digest of the payload,
+    so the shuffle carries 32 bytes per record instead of the payload.  All three aggregates are
+    partial, so a payload with very many copies is reduced in each task before the shuffle.
     """
     first = F.min(F.struct("timestamp", "partition", "offset")).alias("first")
     return (
         records.where(is_json_object(F.col("value").cast("string")))
-        .groupBy("value")
+        .groupBy(F.sha2(F.col("value"), 256).alias("payload_digest"))
         .agg(F.count(F.lit(1)).alias("copies"), first, F.max("timestamp").alias("last_time"))
         .where(F.col("copies") >= 2)
         .select(

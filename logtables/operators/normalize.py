@@ -36,7 +36,8 @@ def parse_json_logs(
     case-sensitively and unknown keys are ignored.  ``keys`` and ``carry`` columns pass through.
     """
     decoded = F.from_json(_payload(), WIRE).alias("wire")
-    return records.select(*keys, *carry, decoded).select(*keys, *carry, *[F.col(f"wire.{f}") for f in WIRE_FIELDS])
+    fields = [F.col(f"wire.{name}") for name in WIRE_FIELDS]
+    return records.select(*keys, *carry, decoded).select(*keys, *carry, *fields)
 
 
 def clean_documents(documents: DataFrame, id_column: str = "_id") -> DataFrame:
@@ -60,6 +61,11 @@ def parse_document_times(documents: DataFrame) -> DataFrame:
     )
 
 
+def drop_untimed(logs: DataFrame) -> DataFrame:
+    """Only the rows whose event time parsed; ``untimed_rejects`` keeps the others in view."""
+    return logs.where(F.col("event_time").isNotNull())
+
+
 def normalize_wire(wire: DataFrame, keys: Sequence[str] = (), carry: Sequence[str] = ()) -> DataFrame:
     """Wire rows to normalized logs: parse the event time, drop rows without one, rename to snake_case.
 
@@ -68,10 +74,7 @@ def normalize_wire(wire: DataFrame, keys: Sequence[str] = (), carry: Sequence[st
     """
     event_time = parse_event_time("timestamp").alias("event_time")
     renamed = [F.col(name).alias(WIRE_TO_LOG[name]) for name in WIRE_FIELDS if name != "timestamp"]
-    return (
-        wire.select(*keys, event_time, *renamed, *carry)
-        .where(F.col("event_time").isNotNull())
-    )
+    return drop_untimed(wire.select(*keys, event_time, *renamed, *carry))
 
 
 def normalize_logs(

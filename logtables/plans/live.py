@@ -64,6 +64,64 @@ def live_logs(records: DataFrame) -> DataFrame:
     return normalize_logs(records).withColumn("ref", record_ref())
 
 
+def stream_raw_logs_to_table(
+    logs: DataFrame, tables: Tables, checkpoints: str, source: str = LIVE, trigger: str | None = "available-now"
+) -> StreamingQuery:
+    """Append every normalized record to ``raw_logs``; checkpoint ``raw_<source>``."""
+    return start_table_stream(
+        raw_rows(logs),
+        tables.raw_logs,
+        f"{checkpoints}/raw_{source}",
+        source,
+        name=f"raw_logs_{source}",
+        trigger=trigger,
+    )
+
+
+def stream_metrics_to_table(
+    logs: DataFrame,
+    tables: Tables,
+    checkpoints: str,
+    source: str = LIVE,
+    trigger: str | None = "available-now",
+    *,
+    window: str = "1 minute",
+    watermark: str = DEFAULT_WATERMARK,
+) -> StreamingQuery:
+    """Append each closed window's service metrics to ``service_metrics``; checkpoint
+    ``aggs_<source>`` holds the offsets and the open windows."""
+    return start_table_stream(
+        stream_service_metrics(logs, window, watermark),
+        tables.service_metrics,
+        f"{checkpoints}/aggs_{source}",
+        source,
+        name=f"service_metrics_{source}",
+        trigger=trigger,
+        created_at=True,
+    )
+
+
+def stream_alerts_to_table(
+    logs: DataFrame,
+    tables: Tables,
+    checkpoints: str,
+    source: str = LIVE,
+    trigger: str | None = "available-now",
+    *,
+    threshold_ms: int = LATENCY_THRESHOLD_MS,
+) -> StreamingQuery:
+    """Append an alert per failed or slow record to ``alerts``; checkpoint ``alerts_<source>``."""
+    return start_table_stream(
+        detect_alerts(logs, threshold_ms, keys=("ref",)),
+        tables.alerts,
+        f"{checkpoints}/alerts_{source}",
+        source,
+        name=f"alerts_{source}",
+        trigger=trigger,
+        created_at=True,
+    )
+
+
 def start_live(
     records: DataFrame,
     tables: Tables,
@@ -76,26 +134,19 @@ def start_live(
     watermark: str = DEFAULT_WATERMARK,
     sinks: tuple[str, ...] = ("raw_logs", "service_metrics", "alerts"),
 ) -> LiveJob:
-    """Start the live queries over a streaming DataFrame of topic records."""
+    """Start the live queries over a streaming DataFrame of topic records, one per sink."""
     logs = live_logs(records)
-    plans = {
-        "raw_logs": (raw_rows(logs), "raw", False),
-        "service_metrics": (stream_service_metrics(logs, window, watermark), "aggs", True),
-        "alerts": (detect_alerts(logs, threshold_ms, keys=("ref",)), "alerts", True),
+    starters = {
+        "raw_logs": lambda: stream_raw_logs_to_table(logs, tables, checkpoints, source, trigger),
+        "service_metrics": lambda: stream_metrics_to_table(
+            logs, tables, checkpoints, source, trigger, window=window, watermark=watermark
+        ),
+        "alerts": lambda: stream_alerts_to_table(logs, tables, checkpoints, source, trigger, threshold_ms=threshold_ms),
     }
     job = LiveJob()
     try:
         for sink in sinks:
-            df, prefix, stamped = plans[sink]
-            job.queries[sink] = start_table_stream(
-                df,
-                tables.path(sink),
-                f"{checkpoints}/{prefix}_{source}",
-                source,
-                name=f"{sink}_{source}",
-                trigger=trigger,
-                created_at=stamped,
-            )
+            job.queries[sink] = starters[sink]()
     except Exception:
         job.stop()
         raise

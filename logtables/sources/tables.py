@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_table(spark: SparkSession, path: str, file_format: str = "parquet", options: dict[str, str] | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession, path: str | None, file_format: str = "parquet", options: dict[str, str] | None = None
+) -> DataFrame:
     """A stored table.  For ``file_format="jdbc"`` pass url, dbtable and partitioning in ``options``."""
     reader = spark.read.format(file_format)
     for key, value in (options or {}).items():

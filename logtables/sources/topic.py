@@ -21,7 +21,9 @@ def _file_glob(path: str) -> str:
     return f"{head}[{tail}]"
 
 
-def read_topic(spark: SparkSession, path: str, file_format: str = "parquet", min_splits: int | None = None) -> DataFrame:
+def read_topic(
+    spark: SparkSession, path: str, file_format: str = "parquet", min_splits: int | None = None
+) -> DataFrame:
     """All records of an exported topic as a batch DataFrame.
 
     Decoding payloads is the CPU-heavy step, so an export read as fewer splits than there are task
@@ -44,6 +46,7 @@ def read_topic_stream(
     bootstrap_servers: str | None = None,
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
     max_files_per_trigger: int | None = None,
     options: dict[str, str] | None = None,
 ) -> DataFrame:
@@ -64,6 +67,10 @@ def read_topic_stream(
         )
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+        if min_partitions:
+            # Splits large topic partitions over more tasks, so payload decoding uses every slot
+            # without a shuffle.
+            reader = reader.option("minPartitions", str(min_partitions))
         for key, value in (options or {}).items():
             reader = reader.option(key, value)
         return reader.load().select(*TOPIC.fieldNames())
