@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 # with up to nine fraction digits, optionally ending in 'Z' or a +HH:mm / -HH:mm offset.
 ISO_EVENT_TIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?)?$"
+    r"([T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})?)?\z"
 )
-_HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
-_BARE_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})$"
+_HAS_ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
+_BARE_DATE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})\z"
 
 MICROS_PER_SECOND = 1_000_000
 

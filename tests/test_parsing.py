@@ -35,6 +35,8 @@ TIMES = [
     ("2025", None),
     (" 2025-01-01T10:00:00Z", None),
     ("2025-01-01T24:00:00Z", None),
+    ("2025-01-01T10:00:00Z\n", None),
+    ("2025-01-01\n", None),
 ]
 
 
