@@ -15,9 +15,10 @@ def join_small(
     """Join ``left`` with a side expected to be small.
 
     ``right`` is counted first and broadcast only when it holds at most ``row_limit`` rows; a larger
-    side is joined with a shuffle on the key instead.
+    side is joined with a shuffle on the key instead.  A full outer join cannot use a broadcast and
+    always shuffles.
     """
-    if right.count() <= row_limit:
+    if how not in ("full", "full_outer", "outer") and right.count() <= row_limit:
         right = F.broadcast(right)
     return left.join(right, on=on, how=how)
 

@@ -1,6 +1,7 @@
 """Live job: the topic as a stream, normalized once, fanned out to three replay-safe tables.
 
-* ``raw_logs``: every normalized record, no watermark.
+* ``raw_logs``: every normalized record, no watermark; records without a usable event time go to
+  the ``untimed_rejects`` quarantine from the same micro-batch.
 * ``service_metrics``: one-minute windows per service under a five-minute watermark, each emitted
   once when it closes.
 * ``alerts``: failed or slow records, no watermark, so late records alert too.
@@ -15,15 +16,17 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from logtables.operators.alerts import detect_alerts
-from logtables.operators.normalize import normalize_logs
+from logtables.operators.normalize import normalize_logs, untimed_rejects
 from logtables.plans.layout import Tables, raw_rows, record_ref
 from logtables.schemas import LATENCY_THRESHOLD_MS
 from logtables.streaming.metrics import DEFAULT_WATERMARK, stream_service_metrics
-from logtables.streaming.writers import start_table_stream
+from logtables.sinks.tables import append_batch
+from logtables.streaming.writers import start_stream, start_table_stream
 
 log = logging.getLogger(__name__)
 
@@ -65,17 +68,28 @@ def live_logs(records: DataFrame) -> DataFrame:
 
 
 def stream_raw_logs_to_table(
-    logs: DataFrame, tables: Tables, checkpoints: str, source: str = LIVE, trigger: str | None = "available-now"
+    records: DataFrame,
+    tables: Tables,
+    checkpoints: str,
+    source: str = LIVE,
+    trigger: str | None = "available-now",
 ) -> StreamingQuery:
-    """Append every normalized record to ``raw_logs``; checkpoint ``raw_<source>``."""
-    return start_table_stream(
-        raw_rows(logs),
-        tables.raw_logs,
-        f"{checkpoints}/raw_{source}",
-        source,
-        name=f"raw_logs_{source}",
-        trigger=trigger,
-    )
+    """Append every normalized record to ``raw_logs`` and every untimed record, with its reason, to
+    the ``untimed_rejects`` quarantine; checkpoint ``raw_<source>``.
+
+    Both tables come from the same micro-batch, kept on the executors for the two writes (a
+    micro-batch is bounded by the source's per-trigger cap), so each payload is read once.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            append_batch(raw_rows(live_logs(batch)), tables.raw_logs, source, batch_id)
+            append_batch(untimed_rejects(batch), tables.untimed, source, batch_id)
+        finally:
+            batch.unpersist()
+
+    return start_stream(records, f"{checkpoints}/raw_{source}", write, name=f"raw_logs_{source}", trigger=trigger)
 
 
 def stream_metrics_to_table(
@@ -137,7 +151,7 @@ def start_live(
     """Start the live queries over a streaming DataFrame of topic records, one per sink."""
     logs = live_logs(records)
     starters = {
-        "raw_logs": lambda: stream_raw_logs_to_table(logs, tables, checkpoints, source, trigger),
+        "raw_logs": lambda: stream_raw_logs_to_table(records, tables, checkpoints, source, trigger),
         "service_metrics": lambda: stream_metrics_to_table(
             logs, tables, checkpoints, source, trigger, window=window, watermark=watermark
         ),

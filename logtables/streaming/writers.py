@@ -29,6 +29,30 @@ def trigger_options(trigger: str | None) -> dict:
     return {"processingTime": trigger}
 
 
+def start_stream(
+    df: DataFrame,
+    checkpoint: str,
+    write_batch: Callable[[DataFrame, int], None],
+    *,
+    name: str | None = None,
+    trigger: str | None = "available-now",
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Start a query that hands each micro-batch and its id to ``write_batch``.
+
+    ``write_batch`` must be replay-safe for a batch id; an exception fails the query.
+    """
+    writer = (
+        df.writeStream.foreachBatch(write_batch)
+        .outputMode(output_mode)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger_options(trigger))
+    )
+    if name:
+        writer = writer.queryName(name)
+    return writer.start()
+
+
 def start_table_stream(
     df: DataFrame,
     table_path: str,
@@ -62,12 +86,4 @@ def start_table_stream(
         if on_batch is not None:
             on_batch(batch_id, rows)
 
-    writer = (
-        df.writeStream.foreachBatch(write)
-        .outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger_options(trigger))
-    )
-    if name:
-        writer = writer.queryName(name)
-    return writer.start()
+    return start_stream(df, checkpoint, write, name=name, trigger=trigger, output_mode=output_mode)

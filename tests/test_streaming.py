@@ -122,3 +122,16 @@ def test_one_failing_query_stops_the_job(spark):
     with pytest.raises(StreamingQueryException):
         job.await_all()
     assert not any(q.isActive for q in job.queries.values())
+
+
+def test_raw_stream_quarantines_untimed_records(spark):
+    root = tempfile.mkdtemp(prefix="stream-quarantine-")
+    landing = f"{root}/landing"
+    payloads = [wire("2025-01-01T10:00:00Z", "INFO", "web", 200, 10), wire("junk", "INFO", "web"), "{", None]
+    spark.createDataFrame([record(p, i) for i, p in enumerate(payloads)], TOPIC).write.parquet(landing)
+    tables = Tables(f"{root}/tables")
+    for _ in range(2):
+        live.start_live(read_topic_stream(spark, landing), tables, f"{root}/checkpoints", sinks=("raw_logs",)).await_all()
+    assert spark.read.parquet(tables.raw_logs).count() == 1
+    quarantine = sorted((r["offset"], r["reason"]) for r in spark.read.parquet(tables.untimed).collect())
+    assert quarantine == [(1, "bad_time"), (2, "unparsable"), (3, "unparsable")]
