@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from logtables.functions.names import snake_case
 from logtables.operators import alerts, conform, dashboards, delivery, metrics, normalize, reports
+from logtables.operators import anomalies
 from logtables.operators import catalog as catalog_reports
 from logtables.plans import backfill, hybrid, live
 from logtables.plans.layout import SINKS, Tables, read_sink, written_rows
@@ -434,3 +435,7 @@ def stream_deduplicated_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = live.live_logs(records)
     start_table_stream(layout_raw_rows(logs), path, f"{root}/checkpoints/raw_dedupe", live.LIVE).awaitTermination()
     return _split_ref(read_sink(spark, path), LOG_COLUMNS)
+
+
+def latency_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomalies.latency_anomalies(log_store(spark, data_dir))

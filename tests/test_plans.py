@@ -55,6 +55,7 @@ BATCH_QUERIES = [
     "live_service_metrics",
     "team_health",
     "catalog_coverage",
+    "latency_anomalies",
 ]
 
 
