@@ -70,7 +70,9 @@ def test_history_load_failures(spark):
 
 def test_profile_history(spark, sf001, duck_sf001):
     history = read_log_history(spark, folder_jobs.table_path(sf001, "log_documents"))
-    rows = profile_history(history, sample=0).collect()
+    shown = []
+    rows = profile_history(history, show=shown.append).collect()
+    assert len(shown) == 5
     assert [r["field"] for r in rows] == WIRE_FIELDS
     total = duck_sf001.execute("SELECT count(*) FROM log_documents").fetchall()[0][0]
     assert {r["rows"] for r in rows} == {total}
@@ -84,3 +86,22 @@ def test_backfill_rerun_after_failure(spark, sf001):
     assert first == second
     for sink, rows in first.items():
         assert spark.read.parquet(tables.path(sink)).count() == rows
+
+
+def test_backfill_failing_half_way_then_rerun(spark, sf001):
+    root = tempfile.mkdtemp(prefix="backfill-fail-")
+    tables = Tables(root)
+    history = folder_jobs._history(spark, sf001)
+    with open(tables.service_metrics, "w") as handle:
+        handle.write("a file where the metrics table should go")
+    with pytest.raises(Exception):
+        backfill.run_backfill(spark, history, tables)
+    assert spark.read.parquet(tables.raw_logs).count() > 0
+    os.remove(tables.service_metrics)
+    once = Tables(tempfile.mkdtemp(prefix="backfill-once-"))
+    assert backfill.run_backfill(spark, history, tables) == backfill.run_backfill(spark, history, once)
+    for sink in ("raw_logs", "service_metrics", "alerts"):
+        cols = [c for c in spark.read.parquet(once.path(sink)).columns if c not in ("created_at", "alert_time")]
+        rerun = spark.read.parquet(tables.path(sink)).select(*cols)
+        single = spark.read.parquet(once.path(sink)).select(*cols)
+        assert rerun.exceptAll(single).count() == 0 and single.exceptAll(rerun).count() == 0
