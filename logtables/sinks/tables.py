@@ -99,19 +99,25 @@ def append_jdbc(
 
 
 def partition_logs_by_date(
-    logs: DataFrame, path: str, *, by_time_range: bool = False, max_records_per_file: int | None = None
+    logs: DataFrame,
+    path: str,
+    *,
+    by_time_range: bool = False,
+    max_records_per_file: int | None = None,
+    overwrite: bool = False,
 ) -> None:
     """Write ``logs`` unchanged as a Parquet table partitioned by ``event_date`` (UTC).
 
     Stored logs arrive mostly in time order, so each input split holds one or a few dates and is
     written as read, with no shuffle; a split that holds rows of several dates writes one file per
     date.  ``by_time_range`` first range-partitions on ``event_time`` (a sampled, balanced shuffle of
-    the whole table) for input in no useful order.  ``max_records_per_file`` caps file size.
+    the whole table) for input in no useful order.  ``max_records_per_file`` caps file size.  An
+    existing table at ``path`` is an error unless ``overwrite`` replaces it.
     """
     dated = logs.withColumn("event_date", utc_date("event_time"))
     if by_time_range:
         dated = dated.repartitionByRange("event_time")
-    writer = dated.write.mode("overwrite").partitionBy("event_date")
+    writer = dated.write.mode("overwrite" if overwrite else "errorifexists").partitionBy("event_date")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", str(max_records_per_file))
     writer.parquet(path)
