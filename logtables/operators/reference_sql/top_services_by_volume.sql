@@ -1,4 +1,11 @@
-SELECT CAST(row_number() OVER (ORDER BY total_events DESC, service ASC NULLS LAST) AS INTEGER) AS rank, service, total_events
-  FROM (SELECT service, CAST(sum(events) AS BIGINT) AS total_events FROM metric_rows GROUP BY service)
+-- Times are returned as UTC wall-clock timestamps without a zone, as Spark returns them.
+SELECT "rank",
+       "service",
+       "total_events"
+  FROM (
+  SELECT CAST(row_number() OVER (ORDER BY total_events DESC, service ASC NULLS LAST) AS INTEGER) AS rank, service, total_events
+    FROM (SELECT service, CAST(sum(events) AS BIGINT) AS total_events FROM metric_rows GROUP BY service)
+   ORDER BY rank
+   LIMIT 5
+  ) AS result
  ORDER BY rank
- LIMIT 5
