@@ -327,8 +327,14 @@ def backfill_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The topic export as a stream; an export with fewer splits than task slots is spread over them."""
     use_utc(spark)
-    return read_topic_stream(spark, table_path(data_dir, "log_messages"), max_files_per_trigger=max_files_per_trigger)
+    path = table_path(data_dir, "log_messages")
+    slots = spark.sparkContext.defaultParallelism
+    splits = spark.read.parquet(path).rdd.getNumPartitions()
+    return read_topic_stream(
+        spark, path, max_files_per_trigger=max_files_per_trigger, spread_to=slots if splits < slots else None
+    )
 
 
 def _live_run(spark: SparkSession, data_dir: str, label: str, sinks_: tuple[str, ...]) -> Tables:

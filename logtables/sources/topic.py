@@ -48,12 +48,15 @@ def read_topic_stream(
     max_offsets_per_trigger: int | None = None,
     min_partitions: int | None = None,
     max_files_per_trigger: int | None = None,
+    spread_to: int | None = None,
     options: dict[str, str] | None = None,
 ) -> DataFrame:
     """The topic as a streaming DataFrame in the Kafka record layout.
 
     With ``file_format="kafka"`` this subscribes to ``topic`` on ``bootstrap_servers``; otherwise it
-    watches ``path`` (a folder, glob or single file) for exported record files.
+    watches ``path`` (a folder, glob or single file) for exported record files.  ``spread_to``
+    round-robins each micro-batch of a file source over that many tasks before decoding (a shuffle
+    per batch, worth it only for few large files; Kafka's ``min_partitions`` splits without one).
     """
     reader = spark.readStream
     if file_format == "kafka":
@@ -81,4 +84,5 @@ def read_topic_stream(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
-    return reader.load(_file_glob(path))
+    records = reader.load(_file_glob(path))
+    return records.repartition(spread_to) if spread_to else records

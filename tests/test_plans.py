@@ -81,9 +81,10 @@ def test_level_counts_reads_one_column(spark, sf0001):
     assert "ReadSchema: struct<level:string>" in plan
 
 
-def test_top_k_is_limited_before_the_shuffle(spark, sf0001):
-    plan = plan_text(folder_jobs.slowest_requests(spark, sf0001))
-    assert plan.count("WindowGroupLimit") >= 2
+@pytest.mark.parametrize("name", ["slowest_requests", "top_error_messages"])
+def test_top_k_is_limited_before_the_shuffle(name, spark, sf0001):
+    plan = plan_text(getattr(folder_jobs, name)(spark, sf0001), mode="simple")
+    assert "WindowGroupLimit" in plan and ", Partial" in plan
 
 
 @pytest.mark.parametrize("name", ["service_metrics", "service_health", "latest_errors", "redelivered_messages"])
