@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def drop_redeliveries(records: DataFrame, within: str = "10 minutes") -> DataFrame:
+def drop_redeliveries(records: DataFrame, within: str = "10 minutes", spread: int = 8) -> DataFrame:
     """Topic records with later copies of a payload dropped, for copies appended within ``within``.
 
-    Records with no payload are never treated as copies of each other.  On a batch DataFrame every
-    later copy is dropped.
+    Records with no payload are never treated as copies of each other.  On a stream the copies are
+    first deduplicated per (digest, one of ``spread`` salts from the record position), which spreads
+    a payload copied very often over several tasks, and then per digest, which then sees at most
+    ``spread`` copies of a payload per micro-batch.  On a batch DataFrame every later copy is
+    dropped, keeping the earliest append.
     """
     identity = F.coalesce(
         F.sha2(F.col("value"), 256),
@@ -23,7 +26,14 @@ def drop_redeliveries(records: DataFrame, within: str = "10 minutes") -> DataFra
     )
     keyed = records.withColumn("payload_digest", identity)
     if records.isStreaming:
-        deduped = keyed.withWatermark("timestamp", within).dropDuplicatesWithinWatermark(["payload_digest"])
+        salt = F.pmod(F.xxhash64("partition", "offset"), F.lit(spread)).alias("copy_salt")
+        deduped = (
+            keyed.withColumn("copy_salt", salt)
+            .withWatermark("timestamp", within)
+            .dropDuplicatesWithinWatermark(["payload_digest", "copy_salt"])
+            .dropDuplicatesWithinWatermark(["payload_digest"])
+            .drop("copy_salt")
+        )
     else:
         first = F.min(F.struct("timestamp", "partition", "offset")).alias("first")
         firsts = keyed.groupBy("payload_digest").agg(first).select(
