@@ -52,6 +52,18 @@ class LiveJob:
             self.stop()
             raise
 
+    def rows_dropped_as_late(self) -> dict[str, int]:
+        """Per sink, the rows Spark's stateful operators dropped behind the watermark, summed over the
+        progress reports the query still holds (Spark counts them after partial aggregation)."""
+        dropped = {}
+        for sink, query in self.queries.items():
+            total = 0
+            for progress in query.recentProgress:
+                for operator in progress.stateOperators or []:
+                    total += operator.numRowsDroppedByWatermark or 0
+            dropped[sink] = total
+        return dropped
+
     def failed(self) -> bool:
         """True when a query has ended with an error."""
         return any(not q.isActive and q.exception() is not None for q in self.queries.values())

@@ -61,6 +61,7 @@ def test_watermark_script(spark):
         )
         job.await_all()
         assert _emitted(spark, tables) == EMITTED_AFTER[step], f"after step {step + 1}"
+        assert job.rows_dropped_as_late()["service_metrics"] == (1 if step == 3 else 0)
     raw = spark.read.parquet(tables.raw_logs)
     assert raw.count() == 9
     drops = late_drops(raw).collect()
