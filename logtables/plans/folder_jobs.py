@@ -15,6 +15,7 @@ from logtables.functions.names import snake_case
 from logtables.operators import alerts, conform, dashboards, delivery, metrics, normalize, reports
 from logtables.operators import anomalies
 from logtables.operators import catalog as catalog_reports
+from logtables.operators import sessions
 from logtables.plans import backfill, hybrid, live
 from logtables.plans.layout import SINKS, Tables, read_sink, written_rows
 from logtables.plans.layout import raw_rows as layout_raw_rows
@@ -445,3 +446,7 @@ def stream_deduplicated_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latency_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.latency_anomalies(log_store(spark, data_dir))
+
+
+def session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sessions.session_activity(log_store(spark, data_dir))

@@ -56,6 +56,7 @@ BATCH_QUERIES = [
     "team_health",
     "catalog_coverage",
     "latency_anomalies",
+    "session_activity",
 ]
 
 
