@@ -7,6 +7,10 @@ partitioned by id would gather into one task per id.  Instead the events are ran
 contiguous slices of time.  Predecessors are found inside each (id, slice), and the first event of a
 slice looks back through a small per-slice summary.  The final per-session aggregate is partial
 before its shuffle.
+
+The sliced events feed several branches, and each execution of a range exchange samples its own
+bounds, so the slicing is materialized once with a reliable checkpoint (in the session's shared
+checkpoint folder): every branch then sees the same slices, also after an executor is lost.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtables.operators.metrics import is_error
+from logtables.session import shared_dir
 
 MICROS = 1_000_000
 
@@ -32,15 +37,17 @@ def session_activity(logs: DataFrame, gap_seconds: int = 1800, slices: int | Non
 
     A session continues while consecutive events of one ``session_id`` are at most ``gap_seconds``
     apart.  Rows without a session id are left out.  ``slices`` sets the range partitions (by
-    default the shuffle partition count).
+    default the shuffle partition count).  Slicing runs when this is called and needs a checkpoint
+    folder (``spark.checkpoint.dir``).
     """
+    shared_dir(logs.sparkSession)
     events = logs.where(F.col("session_id").isNotNull()).select("session_id", "event_time", "status")
     ranged = (
         events.repartitionByRange(slices, "session_id", "event_time")
         if slices
         else events.repartitionByRange("session_id", "event_time")
     )
-    ranged = ranged.withColumn("slice", F.spark_partition_id())
+    ranged = ranged.withColumn("slice", F.spark_partition_id()).checkpoint(eager=True)
     in_slice = Window.partitionBy("session_id", "slice").orderBy("event_time")
     with_prev = _carry_from_earlier_slices(
         ranged.withColumn("prev_in_slice", F.lag("event_time").over(in_slice)), "event_time", F.max, "prev_slice_last"
