@@ -105,3 +105,22 @@ def test_backfill_failing_half_way_then_rerun(spark, sf001):
         rerun = spark.read.parquet(tables.path(sink)).select(*cols)
         single = spark.read.parquet(once.path(sink)).select(*cols)
         assert rerun.exceptAll(single).count() == 0 and single.exceptAll(rerun).count() == 0
+
+
+def test_bounded_table_keeps_only_conforming_rows(spark):
+    from logtables.operators import normalize
+    from logtables.schemas import RAW_LOG_TEXT_LIMITS
+    from tests.rows import topic, wire
+
+    payloads = [
+        wire("2025-01-01T10:00:00Z", "INFO", "web", 200, 1),
+        wire("2025-01-01T10:00:01Z", "INFO", "x" * 101, 200, 1),
+    ]
+    logs = normalize.normalize_logs(topic(spark, payloads))
+    root = tempfile.mkdtemp(prefix="bounded-")
+    written = append_batch(
+        logs, f"{root}/raw", "live", 0, limits=RAW_LOG_TEXT_LIMITS, rejects_path=f"{root}/rejects"
+    )
+    assert written == 1
+    rejects = spark.read.parquet(f"{root}/rejects").collect()
+    assert [(r["offset"], r["column"], r["length"]) for r in rejects] == [(1, "service", 101)]

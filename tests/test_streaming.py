@@ -159,3 +159,15 @@ def test_redelivery_in_a_later_batch_is_dropped(spark):
         start_table_stream(stream, table, f"{root}/checkpoint", "live").awaitTermination()
     kept = sorted(r["latency_ms"] for r in spark.read.parquet(table).collect())
     assert kept == [10, 11]
+
+
+def test_file_stream_cap_per_trigger(spark):
+    root = tempfile.mkdtemp(prefix="stream-cap-")
+    landing, table = f"{root}/landing", f"{root}/raw"
+    for step in range(3):
+        rows = [record(wire(f"2025-01-01T10:0{step}:00Z", "INFO", "web", 200, 1), step)]
+        spark.createDataFrame(rows, TOPIC).coalesce(1).write.mode("append").parquet(landing)
+    stream = live.live_logs(read_topic_stream(spark, landing, max_files_per_trigger=1)).select("ref")
+    start_table_stream(stream, table, f"{root}/checkpoint", "live").awaitTermination()
+    batches = spark.read.parquet(table).groupBy("batch_id").count().collect()
+    assert sorted(r["count"] for r in batches) == [1, 1, 1]
