@@ -37,8 +37,8 @@ def append_batch(
 ) -> int:
     """Write ``batch`` as batch ``batch_id`` of ``source`` and return the rows written.
 
-    Column names are kept as given (stored tables use snake_case).  ``created_at`` stamps the write
-    time.  With ``limits`` (a table of bounded column widths), rows that break a limit go to
+    Column names are stored in snake_case (``windowStart`` becomes ``window_start``).  ``created_at``
+    stamps the write time.  With ``limits`` (a table of bounded column widths), rows that break a limit go to
     ``rejects_path`` instead, written the same replay-safe way.  A failed write raises.
     """
     if limits is not None:
@@ -85,6 +85,7 @@ def append_jdbc(
     rejects = None
     if limits is not None:
         batch, rejects = conform_to_table(batch, limits)
+    batch = snake_case_columns(batch)
     tagged = batch.select(
         F.lit(source).alias("source"), F.lit(batch_id).cast("bigint").alias("batch_id"), *batch.columns
     )
