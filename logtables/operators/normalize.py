@@ -74,7 +74,11 @@ def normalize_wire(wire: DataFrame, keys: Sequence[str] = (), carry: Sequence[st
     """
     event_time = parse_event_time("timestamp").alias("event_time")
     renamed = [F.col(name).alias(WIRE_TO_LOG[name]) for name in WIRE_FIELDS if name != "timestamp"]
-    return drop_untimed(wire.select(*keys, event_time, *renamed, *carry))
+    row = F.struct(*[F.col(c) for c in keys], event_time, *renamed, *[F.col(c) for c in carry])
+    # Each row becomes a list of itself when timed and an empty list otherwise, then is expanded.
+    # A separate filter on event_time would be pushed below the projection (and below any
+    # repartition before it) with the JSON parse inlined, so payloads would be parsed twice.
+    return wire.select(F.inline(F.filter(F.array(row), lambda r: r["event_time"].isNotNull())))
 
 
 def normalize_logs(
