@@ -21,6 +21,17 @@ RECORD_KEY = ("partition", "offset")
 DOCUMENT_KEY = ("doc_id",)
 
 
+def _rows_where(df: DataFrame, columns: Sequence[Column], keep) -> DataFrame:
+    """``df.select(*columns)`` keeping the rows where ``keep(row)`` holds, in one operator.
+
+    Each row becomes a list of itself or an empty list and is expanded.  A separate filter on a
+    column computed from the payload would be pushed below the projection (and below any
+    repartition before it) with the JSON parse inlined, so payloads that pass would be parsed
+    twice: worth avoiding when most rows pass.
+    """
+    return df.select(F.inline(F.filter(F.array(F.struct(*columns)), keep)))
+
+
 def _payload(value: str = "value") -> Column:
     """The record payload as UTF-8 text."""
     return F.col(value).cast("string")
@@ -74,11 +85,8 @@ def normalize_wire(wire: DataFrame, keys: Sequence[str] = (), carry: Sequence[st
     """
     event_time = parse_event_time("timestamp").alias("event_time")
     renamed = [F.col(name).alias(WIRE_TO_LOG[name]) for name in WIRE_FIELDS if name != "timestamp"]
-    row = F.struct(*[F.col(c) for c in keys], event_time, *renamed, *[F.col(c) for c in carry])
-    # Each row becomes a list of itself when timed and an empty list otherwise, then is expanded.
-    # A separate filter on event_time would be pushed below the projection (and below any
-    # repartition before it) with the JSON parse inlined, so payloads would be parsed twice.
-    return wire.select(F.inline(F.filter(F.array(row), lambda r: r["event_time"].isNotNull())))
+    columns = [F.col(c) for c in keys] + [event_time, *renamed] + [F.col(c) for c in carry]
+    return _rows_where(wire, columns, lambda r: r["event_time"].isNotNull())
 
 
 def normalize_logs(
@@ -112,6 +120,8 @@ def untimed_rejects(records: DataFrame, keys: Sequence[str] = RECORD_KEY) -> Dat
         .when(raw_time.isNull(), F.lit("missing_time"))
         .otherwise(F.lit("bad_time"))
     )
+    # Few records are untimed, so here a filter pushed down to the scan is what is wanted: the cheap
+    # parse of the time field alone decides, and only rejected payloads are parsed into fields.
     return decoded.where(parse_event_time("wire_time").isNull()).select(
         *keys, reason.alias("reason"), raw_time.alias("raw_time")
     )
