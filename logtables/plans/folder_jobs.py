@@ -327,6 +327,11 @@ def backfill_rerun(spark: SparkSession, data_dir: str) -> DataFrame:
 # Live stream.
 
 
+def _slots(spark: SparkSession) -> int:
+    """Shuffle and state partitions for a new stream: one per task slot."""
+    return spark.sparkContext.defaultParallelism
+
+
 def topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The topic export as a stream; an export with fewer splits than task slots is spread over them."""
     use_utc(spark)
@@ -341,7 +346,9 @@ def topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
 def _live_run(spark: SparkSession, data_dir: str, label: str, sinks_: tuple[str, ...]) -> Tables:
     root = run_dir(spark, label)
     tables = Tables(f"{root}/tables")
-    live.start_live(topic_stream(spark, data_dir), tables, f"{root}/checkpoints", sinks=sinks_).await_all()
+    live.start_live(
+        topic_stream(spark, data_dir), tables, f"{root}/checkpoints", sinks=sinks_, shuffle_partitions=_slots(spark)
+    ).await_all()
     return tables
 
 
@@ -381,7 +388,9 @@ def stream_error_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_dir(spark, "stream-error-rate")
     path = f"{root}/error_rate_alerts"
     alerts_stream = streaming_metrics.stream_error_rate_alerts(live.live_logs(topic_stream(spark, data_dir)))
-    start_table_stream(alerts_stream, path, f"{root}/checkpoints/error_rate_live", live.LIVE).awaitTermination()
+    start_table_stream(
+        alerts_stream, path, f"{root}/checkpoints/error_rate_live", live.LIVE, shuffle_partitions=_slots(spark)
+    ).awaitTermination()
     table = read_sink(spark, path)
     if table is None:
         return spark.createDataFrame(
@@ -394,7 +403,14 @@ def run_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     root = run_dir(spark, "hybrid")
     tables = Tables(f"{root}/tables")
-    hybrid.run_hybrid(spark, topic_stream(spark, data_dir), _history(spark, data_dir), tables, f"{root}/checkpoints")
+    hybrid.run_hybrid(
+        spark,
+        topic_stream(spark, data_dir),
+        _history(spark, data_dir),
+        tables,
+        f"{root}/checkpoints",
+        shuffle_partitions=_slots(spark),
+    )
     zeros = spark.createDataFrame(
         [(source, sink, 0) for source in (live.LIVE, backfill.HISTORY) for sink in SINKS],
         "source string, sink string, rows bigint",
@@ -408,7 +424,14 @@ def write_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     root = run_dir(spark, "write-counts")
     tables = Tables(f"{root}/tables")
-    hybrid.run_hybrid(spark, topic_stream(spark, data_dir), _history(spark, data_dir), tables, f"{root}/checkpoints")
+    hybrid.run_hybrid(
+        spark,
+        topic_stream(spark, data_dir),
+        _history(spark, data_dir),
+        tables,
+        f"{root}/checkpoints",
+        shuffle_partitions=_slots(spark),
+    )
     return written_rows(spark, tables, by=("source", "batch_id")).select(
         "source", F.col("sink").alias("table"), F.col("batch_id").cast("bigint").alias("batch_id"), "rows"
     )
@@ -440,7 +463,9 @@ def stream_deduplicated_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     path = f"{root}/raw_logs"
     records = dedupe.drop_redeliveries(topic_stream(spark, data_dir))
     logs = live.live_logs(records)
-    start_table_stream(layout_raw_rows(logs), path, f"{root}/checkpoints/raw_dedupe", live.LIVE).awaitTermination()
+    start_table_stream(
+        layout_raw_rows(logs), path, f"{root}/checkpoints/raw_dedupe", live.LIVE, shuffle_partitions=_slots(spark)
+    ).awaitTermination()
     return _split_ref(read_sink(spark, path), LOG_COLUMNS)
 
 

@@ -85,6 +85,8 @@ def stream_raw_logs_to_table(
     checkpoints: str,
     source: str = LIVE,
     trigger: str | None = "available-now",
+    *,
+    shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append every normalized record to ``raw_logs`` and every untimed record, with its reason, to
     the ``untimed_rejects`` quarantine; checkpoint ``raw_<source>``.
@@ -101,7 +103,14 @@ def stream_raw_logs_to_table(
         finally:
             batch.unpersist()
 
-    return start_stream(records, f"{checkpoints}/raw_{source}", write, name=f"raw_logs_{source}", trigger=trigger)
+    return start_stream(
+        records,
+        f"{checkpoints}/raw_{source}",
+        write,
+        name=f"raw_logs_{source}",
+        trigger=trigger,
+        shuffle_partitions=shuffle_partitions,
+    )
 
 
 def stream_metrics_to_table(
@@ -113,9 +122,11 @@ def stream_metrics_to_table(
     *,
     window: str = "1 minute",
     watermark: str = DEFAULT_WATERMARK,
+    shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each closed window's service metrics to ``service_metrics``; checkpoint
-    ``aggs_<source>`` holds the offsets and the open windows."""
+    ``aggs_<source>`` holds the offsets and the open windows (in ``shuffle_partitions`` state
+    partitions, fixed at the first start)."""
     return start_table_stream(
         stream_service_metrics(logs, window, watermark),
         tables.service_metrics,
@@ -124,6 +135,7 @@ def stream_metrics_to_table(
         name=f"service_metrics_{source}",
         trigger=trigger,
         created_at=True,
+        shuffle_partitions=shuffle_partitions,
     )
 
 
@@ -135,6 +147,7 @@ def stream_alerts_to_table(
     trigger: str | None = "available-now",
     *,
     threshold_ms: int = LATENCY_THRESHOLD_MS,
+    shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append an alert per failed or slow record to ``alerts``; checkpoint ``alerts_<source>``."""
     return start_table_stream(
@@ -145,6 +158,7 @@ def stream_alerts_to_table(
         name=f"alerts_{source}",
         trigger=trigger,
         created_at=True,
+        shuffle_partitions=shuffle_partitions,
     )
 
 
@@ -159,15 +173,25 @@ def start_live(
     window: str = "1 minute",
     watermark: str = DEFAULT_WATERMARK,
     sinks: tuple[str, ...] = ("raw_logs", "service_metrics", "alerts"),
+    shuffle_partitions: int | None = None,
 ) -> LiveJob:
-    """Start the live queries over a streaming DataFrame of topic records, one per sink."""
+    """Start the live queries over a streaming DataFrame of topic records, one per sink.
+
+    ``shuffle_partitions`` (default: the session setting) fixes each query's shuffle and state
+    partitions at its first start.
+    """
     logs = live_logs(records)
+    n = shuffle_partitions
     starters = {
-        "raw_logs": lambda: stream_raw_logs_to_table(records, tables, checkpoints, source, trigger),
+        "raw_logs": lambda: stream_raw_logs_to_table(
+            records, tables, checkpoints, source, trigger, shuffle_partitions=n
+        ),
         "service_metrics": lambda: stream_metrics_to_table(
-            logs, tables, checkpoints, source, trigger, window=window, watermark=watermark
+            logs, tables, checkpoints, source, trigger, window=window, watermark=watermark, shuffle_partitions=n
+        ),
+        "alerts": lambda: stream_alerts_to_table(
+            logs, tables, checkpoints, source, trigger, threshold_ms=threshold_ms, shuffle_partitions=n
         ),
-        "alerts": lambda: stream_alerts_to_table(logs, tables, checkpoints, source, trigger, threshold_ms=threshold_ms),
     }
     job = LiveJob()
     try:

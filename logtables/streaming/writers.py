@@ -37,10 +37,13 @@ def start_stream(
     name: str | None = None,
     trigger: str | None = "available-now",
     output_mode: str = "append",
+    shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a query that hands each micro-batch and its id to ``write_batch``.
 
     ``write_batch`` must be replay-safe for a batch id; an exception fails the query.
+    ``shuffle_partitions`` fixes the query's shuffle and state-store partitions on its first start
+    (a restart keeps the checkpoint's number); the session setting is changed only while starting.
     """
     writer = (
         df.writeStream.foreachBatch(write_batch)
@@ -50,7 +53,15 @@ def start_stream(
     )
     if name:
         writer = writer.queryName(name)
-    return writer.start()
+    if not shuffle_partitions:
+        return writer.start()
+    conf = df.sparkSession.conf
+    previous = conf.get("spark.sql.shuffle.partitions")
+    conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    try:
+        return writer.start()
+    finally:
+        conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def start_table_stream(
@@ -66,6 +77,7 @@ def start_table_stream(
     limits: Sequence[tuple[str, int | None]] | None = None,
     rejects_path: str | None = None,
     on_batch: Callable[[int, int], None] | None = None,
+    shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a query that appends each micro-batch of ``df`` to ``table_path``.
 
@@ -86,4 +98,12 @@ def start_table_stream(
         if on_batch is not None:
             on_batch(batch_id, rows)
 
-    return start_stream(df, checkpoint, write, name=name, trigger=trigger, output_mode=output_mode)
+    return start_stream(
+        df,
+        checkpoint,
+        write,
+        name=name,
+        trigger=trigger,
+        output_mode=output_mode,
+        shuffle_partitions=shuffle_partitions,
+    )

@@ -132,7 +132,8 @@ def test_raw_stream_quarantines_untimed_records(spark):
     spark.createDataFrame([record(p, i) for i, p in enumerate(payloads)], TOPIC).write.parquet(landing)
     tables = Tables(f"{root}/tables")
     for _ in range(2):
-        live.start_live(read_topic_stream(spark, landing), tables, f"{root}/checkpoints", sinks=("raw_logs",)).await_all()
+        stream = read_topic_stream(spark, landing)
+        live.start_live(stream, tables, f"{root}/checkpoints", sinks=("raw_logs",)).await_all()
     assert spark.read.parquet(tables.raw_logs).count() == 1
     quarantine = sorted((r["offset"], r["reason"]) for r in spark.read.parquet(tables.untimed).collect())
     assert quarantine == [(1, "bad_time"), (2, "unparsable"), (3, "unparsable")]
