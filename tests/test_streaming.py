@@ -172,3 +172,17 @@ def test_file_stream_cap_per_trigger(spark):
     start_table_stream(stream, table, f"{root}/checkpoint", "live").awaitTermination()
     batches = spark.read.parquet(table).groupBy("batch_id").count().collect()
     assert sorted(r["count"] for r in batches) == [1, 1, 1]
+
+
+def test_stream_state_partitions_chosen_per_query(spark):
+    root = tempfile.mkdtemp(prefix="stream-partitions-")
+    landing = f"{root}/landing"
+    payload = wire("2025-01-01T10:00:00Z", "INFO", "web", 200, 10)
+    spark.createDataFrame([record(payload, 0)], TOPIC).write.parquet(landing)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    logs = live.live_logs(read_topic_stream(spark, landing))
+    query = live.stream_metrics_to_table(logs, Tables(f"{root}/tables"), f"{root}/checkpoints", shuffle_partitions=3)
+    query.awaitTermination()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    operators = [op for p in query.recentProgress for op in (p.stateOperators or [])]
+    assert operators and {op.numShufflePartitions for op in operators} == {3}
