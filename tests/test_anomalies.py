@@ -1,4 +1,4 @@
-"""Latency anomalies on hand-built minutes and against the reference SQL where anomalies occur."""
+"""Latency anomalies on hand-built minutes, and against their DuckDB SQL where anomalies occur."""
 
 from __future__ import annotations
 
