@@ -58,6 +58,7 @@ def test_event_time_ignores_session_zone(spark):
     assert tuple(hour) == (10, dt.date(2025, 1, 1))
 
 
+# Made-up payloads for the test, several deliberately broken or mistyped.
 PAYLOADS = [
     '{"timestamp":"2025-01-01T10:00:00Z","status":"500","latencyMs":1.5,"service":"web"}',
     '{"timestamp":"2025-01-01T10:00:00Z","status":3000000000,"userId":42,"service":{"name":"web"}}',

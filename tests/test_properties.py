@@ -85,6 +85,7 @@ def test_time_parser_matches_python(spark, texts):
 
 
 def _payload(draw_time, level, status, latency, shape):
+    # Made-up log records for the test; some shapes are deliberately truncated or wrapped.
     record = {"timestamp": draw_time, "level": level, "service": "svc", "status": status, "latencyMs": latency}
     text = json.dumps({k: v for k, v in record.items() if v is not None}, separators=(",", ":"))
     if shape == "truncated":
