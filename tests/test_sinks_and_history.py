@@ -124,3 +124,14 @@ def test_bounded_table_keeps_only_conforming_rows(spark):
     assert written == 1
     rejects = spark.read.parquet(f"{root}/rejects").collect()
     assert [(r["offset"], r["column"], r["length"]) for r in rejects] == [(1, "service", 101)]
+
+
+def test_history_from_json_export_matches_parquet(spark, sf001):
+    parquet_path = folder_jobs.table_path(sf001, "log_documents")
+    export = f"{tempfile.mkdtemp(prefix='history-json-')}/documents"
+    spark.read.parquet(parquet_path).drop("meta").write.json(export)
+    from_json_export = read_log_history(spark, export, file_format="json", keep=("_id",))
+    from_parquet = read_log_history(spark, parquet_path, keep=("_id",))
+    assert from_json_export.schema == from_parquet.schema
+    assert from_json_export.exceptAll(from_parquet).count() == 0
+    assert from_parquet.exceptAll(from_json_export).count() == 0
