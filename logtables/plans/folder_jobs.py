@@ -4,6 +4,7 @@ The folder holds ``log_messages`` (an export of the live topic), ``log_documents
 collection), ``log_store`` (stored raw logs), ``metric_rows`` (stored one-minute metrics) and
 ``service_catalog``, each as ``<name>.parquet``.  Each function takes ``(spark, data_dir)`` and
 returns a DataFrame; jobs that write tables put them under the session's shared checkpoint folder.
+Each sets the session time zone to UTC, the zone of every log time, so results print in UTC.
 """
 
 from __future__ import annotations
