@@ -54,3 +54,13 @@ def test_run_live_exact_sinks(spark, sf001, duck_sf001, sink):
     rows = {r["sink"]: r["rows"] for r in folder_jobs.run_live(spark, sf001).collect()}
     raw, alerts = duck_sf001.execute(reference_sql.check("live_sink_counts")).fetchall()[0]
     assert rows[sink] == {"raw_logs": raw, "alerts": alerts}[sink]
+
+
+def test_run_hybrid_keeps_both_sources(spark, sf001, duck_sf001):
+    rows = {(r["source"], r["sink"]): r["rows"] for r in folder_jobs.run_hybrid(spark, sf001).collect()}
+    history = dict(duck_sf001.execute(reference_sql.load("run_backfill")).fetchall())
+    raw, alerts = duck_sf001.execute(reference_sql.check("live_sink_counts")).fetchall()[0]
+    for sink, count in history.items():
+        assert rows[("history", sink)] == count
+    assert rows[("live", "raw_logs")] == raw and rows[("live", "alerts")] == alerts
+    assert rows[("live", "service_metrics")] > 0
