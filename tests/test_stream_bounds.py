@@ -64,3 +64,14 @@ def test_run_hybrid_keeps_both_sources(spark, sf001, duck_sf001):
         assert rows[("history", sink)] == count
     assert rows[("live", "raw_logs")] == raw and rows[("live", "alerts")] == alerts
     assert rows[("live", "service_metrics")] > 0
+
+
+def test_write_counts_add_up(spark, sf0001):
+    counts = folder_jobs.write_counts(spark, sf0001).collect()
+    assert {r["source"] for r in counts} == {"live", "history"}
+    assert {r["table"] for r in counts} <= {"raw_logs", "service_metrics", "alerts"}
+    totals = {}
+    for r in counts:
+        totals[(r["source"], r["table"])] = totals.get((r["source"], r["table"]), 0) + r["rows"]
+    hybrid = {(r["source"], r["sink"]): r["rows"] for r in folder_jobs.run_hybrid(spark, sf0001).collect()}
+    assert totals == {key: rows for key, rows in hybrid.items() if rows}
