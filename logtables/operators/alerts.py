@@ -72,7 +72,7 @@ def alert_counts(logs: DataFrame, threshold_ms: int = LATENCY_THRESHOLD_MS) -> D
         .groupBy(floor_time("event_time", 3600).alias("hour"), F.col("service"))
         .agg(
             F.count(F.lit(1)).alias("alerts"),
-            F.count_if(F.coalesce(is_error(), F.lit(False))).alias("status_alerts"),
-            F.count_if(F.coalesce(is_slow(threshold_ms), F.lit(False))).alias("latency_alerts"),
+            F.count_if(is_error()).alias("status_alerts"),
+            F.count_if(is_slow(threshold_ms)).alias("latency_alerts"),
         )
     )
