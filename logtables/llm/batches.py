@@ -14,17 +14,21 @@ ROWS_PER_SLICE = 512
 
 
 def append_columns(
-    df: DataFrame, inputs: list[str], added: str, start: Callable[[], Callable[..., dict[str, list]]]
+    df: DataFrame,
+    inputs: list[str],
+    added: str,
+    start: Callable[[], Callable[..., dict[str, list]]],
+    keep_inputs: bool = True,
 ) -> DataFrame:
     """``df`` with the columns of the DDL ``added``, computed from the ``inputs`` columns.
 
     ``start()`` runs once per task and returns a function from the input columns (as lists) to one
     list per added column.  Rows are handed over a few hundred at a time, so memory follows the text
     of one slice, not of the partition.  As with ``withColumn``, an existing column with the name of
-    an added one (in any case) is replaced.
+    an added one (in any case) is replaced.  ``keep_inputs=False`` leaves the inputs out of the result.
     """
     new = StructType.fromDDL(added)
-    taken = {name.lower() for name in new.names}
+    taken = {name.lower() for name in [*new.names, *([] if keep_inputs else inputs)]}
     passed = [name for name in df.columns if name.lower() not in taken]
     table = df.select(*[df[name] for name in passed], *[df[name].alias(f"_input_{k}") for k, name in enumerate(inputs)])
     schema = StructType([*df.select(*[df[name] for name in passed]).schema.fields, *new.fields])

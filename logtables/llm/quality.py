@@ -2,8 +2,8 @@
 
 Each rule scores a document; a document is rejected when a score passes the rule's cutoff.  Cutoffs
 come from labelled documents held out for this: a cutoff counts as safe only if an exact binomial test
-shows that it rejects few good documents of its stratum, with the error level shared among all
-cutoffs tried.  Of the safe cutoffs, the one that separates bad from good best is taken.
+shows that it rejects few good documents of its stratum, with the error level corrected for all the
+tests made.  Of the safe cutoffs, the one that separates bad from good best is taken.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def measure(text: str | None) -> tuple[int, int, int, int, int]:
     if not text:
         return 0, 0, 0, 0, 0
     words = text.encode().split()
-    lines = [line for line in text.split("\n") if line and not line.isspace() or line.strip(SPACES)]
+    lines = [line for line in text.split("\n") if line.strip(SPACES)]
     return (
         len(words),
         len(text) - sum(map(text.count, SPACES)),
@@ -54,14 +54,14 @@ def measure(text: str | None) -> tuple[int, int, int, int, int]:
     )
 
 
-def measure_texts(documents: DataFrame, text: str = "text") -> DataFrame:
+def measure_texts(documents: DataFrame, keep_text: bool = True) -> DataFrame:
     """``documents`` with the columns of ``MEASURES``, over whole texts; a null text measures zero."""
 
     def start() -> Callable[..., dict[str, list]]:
         names = [part.split()[0] for part in MEASURES.split(",")]
         return lambda texts: dict(zip(names, map(list, zip(*map(measure, texts), strict=True)), strict=True))
 
-    return append_columns(documents, [text], MEASURES, start)
+    return append_columns(documents, ["text"], MEASURES, start, keep_text)
 
 
 def failed_base() -> Column:
@@ -97,11 +97,15 @@ def binomial_tail(hits: int, trials: int, rate: float) -> float:
 def choose_cutoff(good: list[int], bad: list[int], n_good: int, rate: float, level: float) -> int | None:
     """The safe cutoff rejecting most bad documents over good ones; the mildest of equals; None if none helps.
 
-    ``good`` and ``bad`` count the documents beyond each of ``CUTOFFS``.
+    ``good`` and ``bad`` count the documents beyond each of ``CUTOFFS``.  Cutoffs are tested from the mildest
+    on, each at the full ``level``, up to the first that fails: in a fixed order that keeps the chance of any
+    false pass within ``level``.
     """
     best, gain = None, 0
-    for cutoff, g, b in zip(CUTOFFS, good, bad, strict=True):
-        if b - g >= max(gain, 1) and binomial_tail(g, n_good, rate) <= level:
+    for cutoff, g, b in reversed(list(zip(CUTOFFS, good, bad, strict=True))):
+        if binomial_tail(g, n_good, rate) > level:
+            break
+        if b - g > gain:
             best, gain = cutoff, b - g
     return best
 
@@ -110,8 +114,8 @@ def calibrate(measured: DataFrame, labels: DataFrame, stratum: str, rate: float,
     """Cutoffs as (stratum, rule, steps), from all labelled documents that pass the base rules.
 
     With probability ``1 - error`` over the labelled sample, the rules together reject at most ``rate`` of
-    the good documents of every stratum: each rule gets an equal share of the rate, each test of a
-    rule, cutoff and stratum an equal share of the error.  The counts are summed in Spark; only their
+    the good documents of every stratum: each rule gets an equal share of the rate, each rule and stratum
+    an equal share of the error.  The counts are summed in Spark; only their
     few sums per stratum reach the driver.  Contradictory labels of one document count as bad.
     """
     rules = rule_scores()
@@ -124,7 +128,7 @@ def calibrate(measured: DataFrame, labels: DataFrame, stratum: str, rate: float,
         for cutoff in CUTOFFS
     ]
     counts = scored.join(known, "doc_id").groupBy("_stratum").agg(F.count_if(F.col("_quality") == 1).alias("good"), *beyond).collect()
-    level = error / (len(rules) * len(CUTOFFS) * max(1, len(counts)))
+    level = error / (len(rules) * max(1, len(counts)))
     chosen = []
     for row in counts:
         for rule in rules:
@@ -145,18 +149,23 @@ def judge(measured: DataFrame, cutoffs: list[tuple], stratum: str) -> DataFrame:
 
 
 def apply_quality_rules(
-    documents: DataFrame, labels: DataFrame, stratum: str = "lang", rate: float = 0.03, error: float = 0.05
+    documents: DataFrame,
+    labels: DataFrame,
+    stratum: str = "lang",
+    rate: float = 0.03,
+    error: float = 0.05,
+    keep_text: bool = True,
 ) -> DataFrame:
-    """``documents`` without their text, with ``MEASURES``, ``base_failed`` and ``kept``.
+    """``documents`` with ``MEASURES``, ``base_failed`` and ``kept``, saved after measuring.
 
     Strata are the values of a column with few values, null being one of them.  Without labels only the
     base rules hold.  Null and empty texts fail for being short; repeated rows are judged alike.
     """
-    measured = saved(measure_texts(documents).drop("text"), "quality-measures")
+    measured = saved(measure_texts(documents, keep_text), "quality-measures")
     return judge(measured, calibrate(measured, labels, stratum, rate, error), stratum)
 
 
 def quality_report(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Every document's measures and the verdict on it."""
-    judged = apply_quality_rules(documents.select("doc_id", "text", "lang"), labels)
+    judged = apply_quality_rules(documents.select("doc_id", "text", "lang"), labels, keep_text=False)
     return judged.select("doc_id", *[part.split()[0] for part in MEASURES.split(",")], "base_failed", "kept")

@@ -15,6 +15,7 @@ import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from logtables.llm.batches import append_columns
 
@@ -131,14 +132,13 @@ def _start_scan() -> Callable[[list[str | None]], dict[str, list]]:
     return scan
 
 
-def scan_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
+def scan_secrets(documents: DataFrame, keep_text: bool = True) -> DataFrame:
     """``documents`` with arrays ``secret_kinds, secret_starts, secret_ends``, one entry per span.
 
     A null or empty text has no spans.  Repeated rows are scanned alike; all other columns pass through.
     """
-    return append_columns(
-        documents, [text], "secret_kinds array<string>, secret_starts array<bigint>, secret_ends array<bigint>", _start_scan
-    )
+    added = "secret_kinds array<string>, secret_starts array<bigint>, secret_ends array<bigint>"
+    return append_columns(documents, ["text"], added, _start_scan, keep_text)
 
 
 def redact_secrets(documents: DataFrame) -> DataFrame:
@@ -155,8 +155,6 @@ def redact_secrets(documents: DataFrame) -> DataFrame:
 
     clean = append_columns(documents, ["text"], "text string", start)
     if "n_chars" in documents.columns:
-        from pyspark.sql import functions as F
-
         clean = clean.withColumn("n_chars", F.char_length("text").cast(documents.schema["n_chars"].dataType))
     return clean.select(*documents.columns)
 
@@ -185,7 +183,6 @@ def secret_report(documents: DataFrame) -> DataFrame:
 
         return report
 
-    found = scan_secrets(documents.select("doc_id", "text")).drop("text")
+    found = scan_secrets(documents.select("doc_id", "text"), keep_text=False)
     added = "n_assign bigint, n_access bigint, n_hex bigint, base_sha256 string, spans string"
-    report = append_columns(found, ["secret_kinds", "secret_starts", "secret_ends"], added, start)
-    return report.drop("secret_kinds", "secret_starts", "secret_ends")
+    return append_columns(found, ["secret_kinds", "secret_starts", "secret_ends"], added, start, keep_inputs=False)
