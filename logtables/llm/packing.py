@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import array
 import os
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ from logtables.llm.batches import append_columns
 
 SEQUENCE = 4096
 BUCKETS, DIMENSIONS, CURVE_BITS = 256, 3, 20
-MAX_WORDS_KNOWN = 500_000
+MAX_WORDS_KNOWN = 300_000
 PIECES = "start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
 
 
@@ -82,43 +83,73 @@ def curve_places(documents: DataFrame) -> DataFrame:
 class WordTokenizer:
     """Token ids of texts, asking the tokenizer only once for words it meets again.
 
-    For tokenizers that drop white space and never join text across it.  Ids are packed as
-    little-endian unsigned 32-bit numbers.  A word of letters before a full stop or comma is looked up
-    without it, and in lower case, as the tokenizer splits and folds it the same way.
+    For tokenizers that drop white space, fold case, never join text across white space, and end each
+    word with a token ending in ``</w>``.  Ids are packed as little-endian unsigned 32-bit numbers.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
-        self._encode = Tokenizer.from_file(path).encode_batch
-        self._words: dict[bytes, bytes] = {}
-        self._parts: dict[str, bytes] = {}
+        self._tokenizer = Tokenizer.from_file(path)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends[[k for token, k in vocabulary.items() if token.endswith("</w>")]] = True
+        self._known: dict[bytes, bytes] = {}
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def _learn(self, words: set[bytes]) -> None:
-        if len(self._words) + len(words) > MAX_WORDS_KNOWN:
-            self._words.clear()
-        if len(self._parts) > MAX_WORDS_KNOWN:
-            self._parts.clear()
-        split = {}
-        for word in words:
-            text = word.decode()
-            stem, mark = (text[:-1], text[-1]) if text[-1] in ".," else (text, "")
-            low = "".join(map(str.lower, stem))
-            split[word] = (low, mark) if low.isalpha() else (text, "")
-        new = [part for part in {part for pair in split.values() for part in pair} if part and part not in self._parts]
-        for part, encoding in zip(new, self._encode(new, add_special_tokens=False), strict=True):
-            self._parts[part] = np.array(encoding.ids, "<u4").tobytes()
-        self._parts[""] = b""
-        for word, (stem, mark) in split.items():
-            self._words[word] = self._parts[stem] + self._parts[mark]
+        """Words of letters are encoded together and told apart by their end tokens, others one by one.
+
+        A word of letters and then marks is put together from the two, which the tokenizer splits anyway.
+        """
+        mixed = {word: (m[1].encode(), m[2].encode()) for word in words if (m := _STEM.fullmatch(word.decode())) and m[1].isalpha()}
+        parts = {part for pair in mixed.values() for part in pair}
+        words = words.difference(mixed) | parts.difference(self._known)
+        plain = [word for word in words if word.decode().isalpha()]
+        for begin in range(0, len(plain), 4096):
+            part = plain[begin : begin + 4096]
+            ids = self._ids(b" ".join(part).decode())
+            stops = (np.flatnonzero(self._ends[ids]) + 1).tolist()
+            if len(stops) != len(part):
+                raise ValueError("the tokenizer does not end each word with one token")
+            packed, start = ids.tobytes(), 0
+            for word, stop in zip(part, stops, strict=True):
+                self._known[word] = packed[4 * start : 4 * stop]
+                start = stop
+        for word in words.difference(plain):
+            self._known[word] = self._ids(word.decode()).tobytes()
+        for word, (stem, rest) in mixed.items():
+            self._known[word] = self._known[stem] + self._known[rest]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.encode().split() for text in texts]
-        if new := set().union(*split) - self._words.keys():
-            self._learn(new)
-            if missing := set().union(*split) - self._words.keys():  # forgotten just now to stay within bounds
-                self._learn(missing)
-        return [b"".join(map(self._words.__getitem__, words)) for words in split]
+        split = [_split_words(text) for text in texts]
+        met = set().union(*split)
+        new = met.difference(self._known)
+        if len(self._known) + len(new) > MAX_WORDS_KNOWN:
+            self._known.clear()
+            new = met
+        self._learn(new)
+        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+
+
+_STEM = re.compile(r"([^\W\d_]+)([!-/:-@\[-`{-~].*)", re.S)
+#: A full stop or comma that belongs to a longer run of marks, which is one word to the tokenizer.
+_MARK_RUN = re.compile(r"(?:[^\w\s]|_)[.,](?:\s|\Z)")
+
+
+def _split_words(text: str) -> list[bytes]:
+    """The text cut at ASCII white space and, where that can't change its tokens, before a closing mark.
+
+    Case is folded too, except where folding depends on the place in a word.
+    """
+    if "\u03a3" not in text:
+        text = text.lower()
+    if not _MARK_RUN.search(text):
+        for mark in ".,":
+            text = text.replace(f"{mark} ", f" {mark} ").replace(f"{mark}\n", f" {mark}\n")
+    return text.encode().split()
 
 
 def _binary_parts(length: int) -> list[int]:
