@@ -35,7 +35,7 @@ def append_columns(
 
     def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
-        types = [_ARROW[field.dataType.simpleString()] for field in new.fields]
+        types = [ARROW_TYPES[field.dataType.simpleString()] for field in new.fields]
         for whole in stream:
             for begin in range(0, whole.num_rows, ROWS_PER_SLICE):
                 batch = whole.slice(begin, ROWS_PER_SLICE)
@@ -47,7 +47,7 @@ def append_columns(
     return table.mapInArrow(run, schema)
 
 
-_ARROW = {
+ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
     "double": pa.float64(),

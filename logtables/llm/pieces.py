@@ -19,10 +19,29 @@ from pyspark.sql import functions as F
 
 from logtables.llm.batches import append_columns
 
-#: Units that are cut on their own.  No piece goes across a line end or from a word into the space after it;
-#: longer runs than these are cut here, which only bars pieces across the cut.
-_UNIT = re.compile(r" {1,16}[^ \n]{0,64}|[^ \n]{1,64}|\n")
-MAX_STATES = 2_000_000
+#: Units that are cut on their own: spaces and then letters or marks, or a line end.  No piece joins letters and
+#: marks, a word and the space after it, or lines; longer runs than these are cut too, which bars pieces there.
+_UNIT = re.compile(r" {0,16}[^\W\d_]{1,64}| {0,16}(?:[^\w \n]|[\d_]){1,64}| {1,16}|\n")
+MAX_STATES = 1_500_000
+#: Codes from here on stand for characters without a piece while sampling.
+BYTES = 1 << 24
+UNKNOWN_WEIGHT = 1e-5
+#: A factor for each character, the same on all paths, that keeps the weights of long units within a float's range.
+PER_CHARACTER = 30.0
+
+
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.uint64)
+
+
+def _suffix_hashes(characters: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` characters up to each one (fewer at the start)."""
+    found = np.zeros(len(characters), np.uint64)
+    factor = np.uint64(1)
+    for back in range(min(length, len(characters))):
+        found[back:] += (characters[: len(characters) - back] + np.uint64(0x9E3779B9)) * factor
+        factor = factor * np.uint64(0xD6E8FEB86659FD93)
+    return found
 
 
 def default_model(folder: str | None = None) -> str:
@@ -42,8 +61,9 @@ class Pieces:
 
         model = SentencePieceProcessor(model_file=path)
         self.bytes_of: list[bytes] = [b""] * model.get_piece_size()
-        self._byte_ids = [0] * 256
-        self._pieces: dict[str, tuple[int, float]] = {}
+        self._byte_ids = np.zeros(256, np.int64)
+        by_length: dict[int, list[tuple[str, int]]] = {}
+        weights = np.zeros(model.get_piece_size())
         for k in range(model.get_piece_size()):
             name = model.id_to_piece(k)
             if model.is_byte(k):
@@ -52,56 +72,86 @@ class Pieces:
             elif not (model.is_control(k) or model.is_unknown(k) or model.is_unused(k)):
                 text = name.replace("▁", " ")
                 self.bytes_of[k] = text.encode()
-                self._pieces[text] = k, (10.0 - model.get_score(k)) ** -smoothing
-        self._longest = max(map(len, self._pieces))
+                by_length.setdefault(len(text), []).append((text, k))
+                weights[k] = (10.0 - model.get_score(k)) ** -smoothing * PER_CHARACTER ** len(text)
+        self._weights = np.append(weights, [UNKNOWN_WEIGHT * PER_CHARACTER, 0.0])  # unknown characters; no piece
+        self._tables = []
+        for length in range(1, max(by_length) + 1):
+            texts = by_length.get(length, [])
+            hashes = _suffix_hashes(_code_points("".join(text for text, _ in texts)), length)[length - 1 :: length]
+            order = np.argsort(hashes)
+            self._tables.append((hashes[order], np.array([k for _, k in texts], np.int32)[order]))
+        if len(self._tables) > 31:
+            raise ValueError("pieces longer than 31 characters are not supported")
         self._forget()
 
     def _forget(self) -> None:
         self._ends: dict[str, int] = {}
         self._states = 0
-        self._keys, self._before, self._ids = np.empty(0), np.empty(0, np.int64), np.empty(0, np.int32)
+        self._keys, self._before, self._ids = np.empty(0), np.empty(0, np.int64), np.empty(0, np.int64)
 
-    def _learn(self, units: set[str]) -> None:
-        """Add the lattices of new units: for each place its incoming pieces, as running shares of the path weight.
+    def _lattice(self, units: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each place of new units its incoming pieces, as running shares of the weight of all paths to it.
 
-        A place is a state; the running shares are kept as state plus share, in one sorted array.
+        Each character is a state; a key is the state plus the running share, so all keys are sorted.
         """
-        keys: list[float] = []
-        before: list[int] = []
-        ids: list[int] = []
-        pieces, longest, state = self._pieces, self._longest, self._states
-        for unit in units:
-            weights, places = [1.0], [-1]  # per character place: weight of all paths to it, its state
-            for end in range(1, len(unit) + 1):
-                edges = []
-                total = 0.0
-                for start in range(max(0, end - longest), end):
-                    if piece := pieces.get(unit[start:end]):
-                        total += weights[start] * piece[1]
-                        edges.append((total, places[start], piece[0]))
-                if unit[end - 1] not in pieces:  # a character without a piece goes by its bytes
-                    *head, last = unit[end - 1].encode()
-                    origin = places[end - 1]
-                    for byte in head:
-                        keys.append(state + 1.0)
-                        before.append(origin)
-                        ids.append(self._byte_ids[byte])
-                        origin, state = state, state + 1
-                    total += weights[end - 1] * 1e-5
-                    edges.append((total, origin, self._byte_ids[last]))
-                for share, origin, piece_id in edges:
-                    keys.append(state + share / total)
-                    before.append(origin)
-                    ids.append(piece_id)
-                keys[-1] = state + 1.0
-                weights.append(total)
-                places.append(state)
-                state += 1
-            self._ends[unit] = places[-1]
-        self._states = state
-        self._keys = np.concatenate([self._keys, keys])
-        self._before = np.concatenate([self._before, np.array(before, np.int64)])
-        self._ids = np.concatenate([self._ids, np.array(ids, np.int32)])
+        characters = _code_points("".join(units))
+        sizes = np.fromiter(map(len, units), np.int64, len(units))
+        place = np.arange(len(characters)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        none, unknown = len(self._weights) - 1, len(self._weights) - 2
+        ids = np.full((len(characters), len(self._tables)), none, np.int32)
+        for length, (hashes, known) in enumerate(self._tables, 1):
+            rows = np.flatnonzero(place + 1 >= length)
+            if len(hashes) and len(rows):
+                found = _suffix_hashes(characters, length)[rows]
+                at = np.minimum(np.searchsorted(hashes, found), len(hashes) - 1)
+                hit = hashes[at] == found
+                ids[rows[hit], length - 1] = known[at[hit]]
+        ids[ids[:, 0] == none, 0] = unknown
+        share = self._weights[ids]
+        paths = np.ones(len(characters))
+        by_place = np.split(np.argsort(place, kind="stable"), np.cumsum(np.bincount(place))[:-1])
+        for at, rows in enumerate(by_place):  # the forward pass, over all units at once
+            for length in range(1, min(at, len(self._tables)) + 1):
+                share[rows, length - 1] *= paths[rows - length]
+            paths[rows] = share[rows].sum(1)
+        state, column = np.nonzero(ids != none)
+        keys = state + np.cumsum(share, 1)[state, column] / paths[state]
+        last = np.append(state[1:] != state[:-1], True)
+        keys[last] = state[last] + 1.0
+        before = np.where(column == place[state], -1, state - column - 1 + self._states)
+        ids = ids[state, column]
+        bare = characters[state].astype(np.int64)
+        spelled = np.where(bare < 128, self._byte_ids[np.minimum(bare, 127)], BYTES + bare)
+        return keys + self._states, before, np.where(ids == unknown, spelled, ids)
+
+    def _learn(self, units: set[str]) -> None:
+        """Add the lattices of new units."""
+        new = sorted(units)
+        parts = [(self._keys, self._before, self._ids)]
+        for begin in range(0, len(new), 20_000):
+            part = new[begin : begin + 20_000]
+            parts.append(self._lattice(part))
+            ends = self._states + np.cumsum(np.fromiter(map(len, part), np.int64, len(part)))
+            self._ends.update(zip(part, (ends - 1).tolist(), strict=True))
+            self._states = int(ends[-1])
+        self._keys, self._before, self._ids = (np.concatenate(column) for column in zip(*parts, strict=True))
+        self._first = np.searchsorted(self._keys, np.arange(self._states), "right")
+
+    def _choose(self, at: np.ndarray, share: np.ndarray) -> np.ndarray:
+        """The incoming piece of each state whose running share is the first beyond ``share``."""
+        edge, wanted, last = self._first[at], at + share, len(self._keys) - 1
+        for step in (16, 8, 4, 2, 1):  # a state has fewer than 32 pieces
+            ahead = np.minimum(edge + step, last + 1)
+            edge = np.where(self._keys[ahead - 1] <= wanted, ahead, edge)
+        return edge
+
+    def _with_bytes(self, ids: np.ndarray) -> np.ndarray:
+        """``ids`` with each character that has no piece spelled in bytes."""
+        if not len(ids) or ids.max() < BYTES:
+            return ids.astype(np.int32)
+        spelled = ([k] if k < BYTES else [*self._byte_ids[list(chr(k - BYTES).encode())]] for k in ids.tolist())
+        return np.array([k for part in spelled for k in part], np.int32)
 
     def sample(self, texts: list[str], keys: list[int]) -> list[np.ndarray]:
         """Piece ids of each whole text; ``keys`` are 64-bit row keys."""
@@ -123,18 +173,18 @@ class Pieces:
             mixed = (chance ^ (chance >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
             mixed = (mixed ^ (mixed >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
             share = (mixed >> np.uint64(40)).astype(np.float64) / (1 << 24)
-            edge = np.searchsorted(self._keys, at + share, "right")
+            edge = self._choose(at, share)
             steps.append((active, self._ids[edge]))
             lengths[active] += 1
             at = self._before[edge]
             going = at >= 0
             active, at, chance = active[going], at[going], chance[going]
         ends = np.cumsum(lengths)
-        ids = np.empty(ends[-1] if len(ends) else 0, np.int32)
+        ids = np.empty(ends[-1] if len(ends) else 0, np.int64)
         for step, (units, found) in enumerate(steps):
             ids[ends[units] - 1 - step] = found
         cuts = np.concatenate([[0], ends])[np.cumsum(counts)]
-        return np.split(ids, cuts[:-1])
+        return [self._with_bytes(part) for part in np.split(ids, cuts[:-1])]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that the pieces spell."""
