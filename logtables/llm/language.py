@@ -51,6 +51,8 @@ def _suffixes(sequence: np.ndarray, length: int) -> np.ndarray:
 def fit_languages(texts: dict[str, list[str]]) -> LanguageModel:
     """The model of a small sample of texts by language."""
     languages = sorted(texts)
+    if not languages:
+        return LanguageModel([], np.zeros(256, np.uint8), np.zeros(1, np.int32), np.zeros((1, 0), np.float32))
     used = sum((np.bincount(np.frombuffer("".join(texts[x]).encode(), np.uint8), minlength=256) for x in languages), np.zeros(256))
     own = np.argsort(-used, kind="stable")[: CLASSES - 1]
     classes = np.zeros(256, np.uint8)
@@ -100,11 +102,14 @@ def code_lengths(model: LanguageModel, texts: list[str]) -> np.ndarray:
     raw = [b" " * ORDER + text.encode() for text in texts]
     starts = np.cumsum([0, *map(len, raw)])
     data = model.classes[np.frombuffer(b"".join(raw), np.uint8)].astype(np.int32)
+    padding = (starts[:-1, None] + np.arange(ORDER)).ravel()  # gives the first bytes a context and costs nothing
     total = np.zeros((len(texts), len(model.languages)))
     for begin in range(ORDER, len(data), 1 << 18):
         part = data[begin - ORDER : begin + (1 << 18)]
         context = (part[:-3] * CLASSES + part[1:-2]) * CLASSES + part[2:-1]
         bits = model.bits[model.contexts[context] * CLASSES + part[ORDER:]]
+        free = padding[np.searchsorted(padding, begin) : np.searchsorted(padding, begin + len(bits))]
+        bits[free - begin] = 0
         owner = np.searchsorted(starts, begin, "right") - 1
         last = np.searchsorted(starts, begin + len(bits), "left")
         cuts = np.maximum(starts[owner:last] - begin, 0)

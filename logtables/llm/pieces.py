@@ -37,10 +37,9 @@ def _code_points(text: str) -> np.ndarray:
 def _suffix_hashes(characters: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` characters up to each one (fewer at the start)."""
     found = np.zeros(len(characters), np.uint64)
-    factor = np.uint64(1)
     for back in range(min(length, len(characters))):
+        factor = np.uint64(pow(0xD6E8FEB86659FD93, back, 1 << 64))
         found[back:] += (characters[: len(characters) - back] + np.uint64(0x9E3779B9)) * factor
-        factor = factor * np.uint64(0xD6E8FEB86659FD93)
     return found
 
 
