@@ -53,18 +53,22 @@ def catalog_coverage(logs: DataFrame, catalog: DataFrame) -> DataFrame:
     service with no logs under its name or a variant of it.  ``rows`` counts the logs.
     """
     names = logs.groupBy("service").agg(F.count(F.lit(1)).alias("rows"))
-    listed = _catalog_entries(catalog).select(F.col("service").alias("catalog_service"))
-    keyed = names.withColumn("catalog_service", F.lower(F.trim("service")))
-    matched = join_small(keyed, listed.withColumn("listed", F.lit(True)), "catalog_service", "full_outer")
+    listed = _catalog_entries(catalog).groupBy(F.lower(F.trim("service")).alias("name")).agg(
+        F.collect_set("service").alias("entries"), F.min("service").alias("first_entry")
+    )
+    keyed = names.withColumn("name", F.lower(F.trim("service")))
+    matched = join_small(keyed, listed, "name", "full_outer")
+    is_exact = F.coalesce(F.array_contains("entries", F.col("service")), F.lit(False))
+    matched = matched.withColumn("catalog_service", F.when(is_exact, F.col("service")).otherwise(F.col("first_entry")))
     status = (
         F.when(F.col("rows").isNull(), F.lit("silent"))
-        .when(F.col("listed").isNull(), F.lit("unknown"))
+        .when(F.col("entries").isNull(), F.lit("unknown"))
         .when(F.col("service") == F.col("catalog_service"), F.lit("exact"))
         .otherwise(F.lit("variant"))
     )
     return matched.select(
         "service",
-        F.when(F.col("listed"), F.col("catalog_service")).alias("catalog_service"),
+        "catalog_service",
         status.alias("status"),
         F.coalesce(F.col("rows"), F.lit(0)).alias("rows"),
     )

@@ -18,8 +18,16 @@ Bound = str | dt.datetime | None
 
 
 def time_range(df: DataFrame, start: Bound = None, end: Bound = None, column: str = "event_time") -> DataFrame:
-    """Rows with ``start <= column <= end``; a missing bound is open."""
+    """Rows with ``start <= column <= end``; a missing bound is open.
+
+    On a table partitioned by ``event_date`` the days outside the range are not read.
+    """
     low, high = to_utc_timestamp_literal(start), to_utc_timestamp_literal(end)
+    if column == "event_time" and "event_date" in df.columns:
+        if low is not None:
+            df = df.where(F.col("event_date") >= F.to_date(low))
+        if high is not None:
+            df = df.where(F.col("event_date") <= F.to_date(high))
     if low is not None:
         df = df.where(F.col(column) >= low)
     if high is not None:

@@ -17,6 +17,8 @@ from logtables.schemas import LOG_COLUMNS, WIRE, WIRE_FIELDS, WIRE_TO_LOG
 
 # Identity of a topic record.
 RECORD_KEY = ("partition", "offset")
+# Only standard JSON counts as a payload.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Identity of a history document once cleaned.
 DOCUMENT_KEY = ("doc_id",)
 
@@ -46,7 +48,7 @@ def parse_json_logs(
     the wrong type nulls that field alone (numbers) or keeps its JSON text (strings), keys match
     case-sensitively and unknown keys are ignored.  ``keys`` and ``carry`` columns pass through.
     """
-    decoded = F.from_json(_payload(), WIRE).alias("wire")
+    decoded = F.from_json(_payload(), WIRE, STRICT_JSON).alias("wire")
     fields = [F.col(f"wire.{name}") for name in WIRE_FIELDS]
     return records.select(*keys, *carry, decoded).select(*keys, *carry, *fields)
 
