@@ -462,10 +462,14 @@ def stream_deduplicated_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live raw-log stream without redelivered copies, read back from its table."""
     root = run_dir(spark, "stream-dedupe")
     path = f"{root}/raw_logs"
-    records = dedupe.drop_redeliveries(topic_stream(spark, data_dir))
-    logs = live.live_logs(records)
-    start_table_stream(
-        layout_raw_rows(logs), path, f"{root}/checkpoints/raw_dedupe", live.LIVE, shuffle_partitions=_slots(spark)
+    dedupe.start_deduplicated_stream(
+        topic_stream(spark, data_dir),
+        path,
+        f"{root}/digests",
+        f"{root}/checkpoints/raw_dedupe",
+        live.LIVE,
+        lambda records: layout_raw_rows(live.live_logs(records)),
+        shuffle_partitions=_slots(spark),
     ).awaitTermination()
     return _split_ref(read_sink(spark, path), LOG_COLUMNS)
 

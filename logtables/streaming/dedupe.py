@@ -1,43 +1,65 @@
-"""Redelivered topic records dropped from a stream.
+"""Redelivered topic records dropped, from a batch or from a stream.
 
-A producer retry delivers the same payload again at a later offset, seconds after the first copy.
-Keying each record by a SHA-256 digest of its payload keeps the deduplication state small however
-large the payload; Spark keeps a digest only until the watermark on append time passes it.
+A producer retry delivers the same payload again at a later offset, seconds after the first copy.  Payloads
+are compared by their SHA-256 digest, which stays small however large the payload.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from logtables.plans.layout import read_sink
+from logtables.sinks.tables import append_batch
+from logtables.streaming.writers import start_stream
+
+
+def drop_redeliveries(records: DataFrame) -> DataFrame:
+    """A batch of topic records with only the earliest append of each payload.
+
+    Records with no payload are never copies of each other.
+    """
+    filled = records.where("value is not null").select(F.sha2("value", 256).alias("digest"), "timestamp", "partition", "offset")
+    first = F.min(F.struct("timestamp", "partition", "offset")).alias("first")
+    firsts = filled.groupBy("digest").agg(first).select("first.partition", "first.offset")
+    kept = records.where("value is not null").join(firsts, ["partition", "offset"], "left_semi")
+    return kept.select(*records.columns).union(records.where("value is null"))
 
 
-def drop_redeliveries(records: DataFrame, within: str = "10 minutes", spread: int = 8) -> DataFrame:
-    """Topic records with later copies of a payload dropped, for copies appended within ``within``.
+def start_deduplicated_stream(
+    records: DataFrame,
+    table_path: str,
+    digests_path: str,
+    checkpoint: str,
+    source: str,
+    prepare: Callable[[DataFrame], DataFrame],
+    *,
+    within: str = "10 minutes",
+    trigger: str | None = "available-now",
+    shuffle_partitions: int | None = None,
+) -> StreamingQuery:
+    """Append ``prepare(records)`` to ``table_path`` without redelivered payloads.
 
-    Records with no payload are never treated as copies of each other.  On a stream the copies are
-    first deduplicated per (digest, one of ``spread`` salts from the record position), which spreads
-    a payload copied very often over several tasks, and then per digest, which then sees at most
-    ``spread`` copies of a payload per micro-batch.  On a batch DataFrame every later copy is
-    dropped, keeping the earliest append.
+    Of the copies in one micro-batch the earliest append stays.  A payload that another micro-batch has kept
+    within ``within`` of its append time is dropped.  There is no watermark, so a record is never dropped for
+    being late.  The digests kept lie under ``digests_path``, a folder per micro-batch: a replayed batch compares
+    itself with the others only and replaces its own rows.
     """
-    identity = F.coalesce(
-        F.sha2(F.col("value"), 256),
-        F.concat_ws(":", F.lit("none"), F.col("partition").cast("string"), F.col("offset").cast("string")),
-    )
-    keyed = records.withColumn("payload_digest", identity)
-    if records.isStreaming:
-        salt = F.pmod(F.xxhash64("partition", "offset"), F.lit(spread)).alias("copy_salt")
-        deduped = (
-            keyed.withColumn("copy_salt", salt)
-            .withWatermark("timestamp", within)
-            .dropDuplicatesWithinWatermark(["payload_digest", "copy_salt"])
-            .dropDuplicatesWithinWatermark(["payload_digest"])
-            .drop("copy_salt")
-        )
-    else:
-        first = F.min(F.struct("timestamp", "partition", "offset")).alias("first")
-        firsts = keyed.groupBy("payload_digest").agg(first).select(
-            F.col("first.partition").alias("partition"), F.col("first.offset").alias("offset")
-        )
-        deduped = keyed.join(firsts, ["partition", "offset"], "left_semi")
-    return deduped.drop("payload_digest")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        kept = drop_redeliveries(batch).withColumn("digest", F.sha2("value", 256))
+        seen = read_sink(batch.sparkSession, digests_path)
+        if seen is not None:
+            others = seen.where((F.col("source") != source) | (F.col("batch_id") != batch_id))
+            others = others.select(F.col("digest").alias("seen_digest"), F.col("appended").alias("seen_at"))
+            span = F.expr(f"interval {within}")
+            is_copy = (F.col("digest") == F.col("seen_digest")) & F.col("timestamp").between(F.col("seen_at") - span, F.col("seen_at") + span)
+            kept = kept.join(others, is_copy, "left_anti")
+        append_batch(prepare(kept.drop("digest")), table_path, source, batch_id)
+        digests = kept.where("digest is not null").select("digest", F.col("timestamp").alias("appended"))
+        digests.write.mode("overwrite").parquet(f"{digests_path}/source={source}/batch_id={batch_id}")
+
+    return start_stream(records, checkpoint, write, trigger=trigger, shuffle_partitions=shuffle_partitions)

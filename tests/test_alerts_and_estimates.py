@@ -54,6 +54,6 @@ def test_active_users_estimate(spark, sf001, duck_sf001):
 
 
 def test_deduplicated_stream_keeps_one_copy(spark, sf001, duck_sf001):
-    result = folder_jobs.stream_deduplicated_logs(spark, sf001).drop("partition", "offset")
-    expected = duck_sf001.execute(reference_sql.check("deduplicated_logs_without_key")).fetchall()
+    result = folder_jobs.stream_deduplicated_logs(spark, sf001)
+    expected = duck_sf001.execute(reference_sql.check("deduplicated_logs")).fetchall()
     assert_same_rows(result.collect(), expected)

@@ -140,26 +140,34 @@ def test_raw_stream_quarantines_untimed_records(spark):
 
 
 def test_redelivery_in_a_later_batch_is_dropped(spark):
-    from logtables.streaming.dedupe import drop_redeliveries
+    from logtables.streaming.dedupe import start_deduplicated_stream
 
     root = tempfile.mkdtemp(prefix="stream-dedupe-")
     landing, table = f"{root}/landing", f"{root}/raw"
     first = wire("2025-01-01T10:00:00Z", "INFO", "web", 200, 10)
     other = wire("2025-01-01T10:00:01Z", "INFO", "web", 200, 11)
+    late = wire("2025-01-01T09:00:00Z", "INFO", "web", 200, 12)
     at = dt.datetime(2025, 1, 1, 11, 0, tzinfo=dt.timezone.utc)
     steps = [
         [record(first, 0, appended=at), record(first, 1, appended=at + dt.timedelta(seconds=1))],
         [
             record(first, 2, appended=at + dt.timedelta(seconds=5)),
             record(other, 3, appended=at + dt.timedelta(seconds=6)),
+            record(late, 4, appended=at - dt.timedelta(hours=1)),
         ],
     ]
     for rows in steps:
         spark.createDataFrame(rows, TOPIC).coalesce(1).write.mode("append").parquet(landing)
-        stream = live.live_logs(drop_redeliveries(read_topic_stream(spark, landing))).select("ref", "latency_ms")
-        start_table_stream(stream, table, f"{root}/checkpoint", "live").awaitTermination()
-    kept = sorted(r["latency_ms"] for r in spark.read.parquet(table).collect())
-    assert kept == [10, 11]
+        start_deduplicated_stream(
+            read_topic_stream(spark, landing),
+            table,
+            f"{root}/digests",
+            f"{root}/checkpoint",
+            "live",
+            lambda records: live.live_logs(records).select("ref", "latency_ms"),
+        ).awaitTermination()
+    kept = sorted((r["latency_ms"], r["ref"].split(":")[1]) for r in spark.read.parquet(table).collect())
+    assert kept == [(10, "0"), (11, "3"), (12, "4")]
 
 
 def test_file_stream_cap_per_trigger(spark):
