@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from logtables.functions.names import snake_case
 from logtables.operators import alerts, conform, dashboards, delivery, metrics, normalize, reports
@@ -20,7 +21,7 @@ from logtables.operators import sessions
 from logtables.plans import backfill, hybrid, live
 from logtables.plans.layout import SINKS, Tables, read_sink, written_rows
 from logtables.plans.layout import raw_rows as layout_raw_rows
-from logtables.schemas import ALERT_COLUMNS, LOG_COLUMNS, METRIC_COLUMNS
+from logtables.schemas import ALERT, ALERT_COLUMNS, LOG, LOG_COLUMNS, METRIC_COLUMNS, METRICS
 from logtables.session import run_dir, use_utc
 from logtables.sinks import tables as sinks
 from logtables.sources.history import history_or_empty as load_history
@@ -353,8 +354,19 @@ def _live_run(spark: SparkSession, data_dir: str, label: str, sinks_: tuple[str,
     return tables
 
 
+#: What a table holds, for a topic that gave it no rows.
+REF = StructField("ref", StringType())
+SINK_SCHEMAS = {
+    "raw_logs": StructType([REF, *LOG.fields]),
+    "service_metrics": METRICS,
+    "alerts": StructType([REF, *ALERT.fields]),
+}
+
+
 def _live_table(spark: SparkSession, tables: Tables, sink: str) -> DataFrame:
     table = read_sink(spark, tables.path(sink))
+    if table is None:
+        return spark.createDataFrame([], SINK_SCHEMAS[sink])
     return table.where(F.col("source") == live.LIVE)
 
 
@@ -471,7 +483,8 @@ def stream_deduplicated_logs(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda records: layout_raw_rows(live.live_logs(records)),
         shuffle_partitions=_slots(spark),
     ).awaitTermination()
-    return _split_ref(read_sink(spark, path), LOG_COLUMNS)
+    table = read_sink(spark, path)
+    return _split_ref(spark.createDataFrame([], SINK_SCHEMAS["raw_logs"]) if table is None else table, LOG_COLUMNS)
 
 
 def latency_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
