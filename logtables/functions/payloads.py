@@ -8,9 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from logtables.schemas import WIRE
 
+# Only standard JSON counts as a payload.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Integer wire fields and the SQL type their value must fit.
 _INTEGER_FIELDS = {"status": "int", "latencyMs": "bigint"}
 
@@ -19,12 +22,24 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def json_object(text: Column | str, schema: DataType | str) -> Column:
+    """A text that is one standard JSON object and nothing else, under ``schema``; null for any other text.
+
+    ``from_json`` stops reading where the first value ends.  Here the text is read as the first element of an
+    array, and the empty object put behind it shows that the first one ended where the text does.
+    """
+    kind = schema if isinstance(schema, str) else schema.simpleString()
+    array = F.concat(F.lit("["), _col(text), F.lit(",{}]"))
+    parsed = F.from_json(array, f"array<{kind}>", STRICT_JSON)
+    return F.transform(F.array(parsed), lambda parts: F.when(F.size(parts) == 2, parts[0]))[0]
+
+
 def json_fields_as_text(text: Column | str) -> Column:
     """The top-level fields of a JSON object as a map of key to JSON text (strings unquoted).
 
     Null when the text is not a JSON object: null, empty, invalid, an array or a scalar.
     """
-    return F.from_json(_col(text), "map<string,string>")
+    return json_object(text, "map<string,string>")
 
 
 def is_json_object(text: Column | str) -> Column:
@@ -48,7 +63,7 @@ def wire_type_errors(
     errors = []
     for field in WIRE.fieldNames():
         node, kind = _col(nodes[field]), _col(kinds[field])
-        present = node.isNotNull() & (kind != F.lit("VOID"))
+        present = as_text.isNotNull() & node.isNotNull() & (kind != F.lit("VOID"))
         if field in _INTEGER_FIELDS:
             fits = (kind == F.lit("BIGINT")) & F.try_variant_get(node, "$", _INTEGER_FIELDS[field]).isNotNull()
         else:

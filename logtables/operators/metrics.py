@@ -57,8 +57,26 @@ def hourly_service_metrics(logs: DataFrame) -> DataFrame:
 
 
 def sliding_service_metrics(logs: DataFrame, window: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
-    """Five-minute metrics that start every minute, for smoothed curves."""
-    return service_metrics(logs, window, slide)
+    """Five-minute metrics that start every minute, for smoothed curves.
+
+    ``window`` has to be a multiple of ``slide``: rows are summed per ``slide`` first, and only those few
+    sums are copied into the windows that hold them.
+    """
+    steps = logs.groupBy(F.window("event_time", slide).alias("step"), "service").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(is_error()).alias("errors"),
+        F.sum(F.col("latency_ms").cast("double")).alias("latency"),
+        F.count("latency_ms").alias("timed"),
+    )
+    steps = steps.select(F.col("step.start").alias("start"), "service", "events", "errors", "latency", "timed")
+    sums = steps.groupBy(F.window("start", window, slide).alias("window"), "service").agg(
+        F.sum("events").alias("events"),
+        F.sum("errors").alias("errors"),
+        F.try_divide(F.sum("latency"), F.sum("timed")).alias("latency_ms"),
+    )
+    return sums.select(
+        F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), *METRIC_COLUMNS[2:]
+    )
 
 
 def service_rates(metrics: DataFrame) -> DataFrame:

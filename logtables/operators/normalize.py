@@ -11,14 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtables.functions.payloads import json_fields_as_text, wire_type_errors
+from logtables.functions.payloads import json_fields_as_text, json_object, wire_type_errors
 from logtables.functions.times import parse_event_time
 from logtables.schemas import LOG_COLUMNS, WIRE, WIRE_FIELDS, WIRE_TO_LOG
 
 # Identity of a topic record.
 RECORD_KEY = ("partition", "offset")
-# Only standard JSON counts as a payload.
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 # Identity of a history document once cleaned.
 DOCUMENT_KEY = ("doc_id",)
 
@@ -48,7 +46,7 @@ def parse_json_logs(
     the wrong type nulls that field alone (numbers) or keeps its JSON text (strings), keys match
     case-sensitively and unknown keys are ignored.  ``keys`` and ``carry`` columns pass through.
     """
-    decoded = F.from_json(_payload(), WIRE, STRICT_JSON).alias("wire")
+    decoded = json_object(_payload(), WIRE).alias("wire")
     fields = [F.col(f"wire.{name}") for name in WIRE_FIELDS]
     return records.select(*keys, *carry, decoded).select(*keys, *carry, *fields)
 
@@ -99,8 +97,14 @@ def normalize_logs(
 
 
 def normalize_documents(documents: DataFrame) -> DataFrame:
-    """History documents to timed snake_case log rows, keyed by ``doc_id``."""
-    return normalize_wire(clean_documents(documents), DOCUMENT_KEY)
+    """History documents to timed snake_case log rows, keyed by ``doc_id``.
+
+    There is no payload to parse here, so a plain filter drops untimed rows and lets the scan read only
+    the columns that a later step uses.
+    """
+    wire = clean_documents(documents).withColumn("event_time", parse_event_time("timestamp"))
+    renamed = [F.col(name).alias(WIRE_TO_LOG[name]) for name in WIRE_FIELDS if name != "timestamp"]
+    return drop_untimed(wire.select(*DOCUMENT_KEY, "event_time", *renamed))
 
 
 def untimed_rejects(records: DataFrame, keys: Sequence[str] = RECORD_KEY) -> DataFrame:
@@ -113,7 +117,7 @@ def untimed_rejects(records: DataFrame, keys: Sequence[str] = RECORD_KEY) -> Dat
     text = _payload()
     decoded = records.select(
         *keys,
-        F.from_json(text, WIRE).getField("timestamp").alias("wire_time"),
+        json_object(text, "struct<timestamp:string>").getField("timestamp").alias("wire_time"),
         json_fields_as_text(text).alias("fields"),
     )
     raw_time = F.col("fields").getItem("timestamp")

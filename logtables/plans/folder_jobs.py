@@ -21,7 +21,7 @@ from logtables.operators import sessions
 from logtables.plans import backfill, hybrid, live
 from logtables.plans.layout import SINKS, Tables, read_sink, written_rows
 from logtables.plans.layout import raw_rows as layout_raw_rows
-from logtables.schemas import ALERT, ALERT_COLUMNS, LOG, LOG_COLUMNS, METRIC_COLUMNS, METRICS
+from logtables.schemas import ALERT, ALERT_COLUMNS, LOG, LOG_COLUMNS, METRIC_COLUMNS, METRICS, RAW_LOG_TEXT_LIMITS
 from logtables.session import run_dir, use_utc
 from logtables.sinks import tables as sinks
 from logtables.sources.history import history_or_empty as load_history
@@ -272,8 +272,15 @@ def append_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, rejects = conform.conform_to_table(normalize.normalize_logs(log_messages(spark, data_dir)))
-    return rejects.select("partition", "offset", "column", "length")
+    """The topic's logs written to a table of bounded columns, and those set aside in its table of rejects."""
+    logs = normalize.normalize_logs(log_messages(spark, data_dir))
+    root = run_dir(spark, "conform")
+    rejects = f"{root}/raw_logs_rejects"
+    sinks.append_batch(logs, f"{root}/raw_logs", live.LIVE, 0, limits=RAW_LOG_TEXT_LIMITS, rejects_path=rejects)
+    table = read_sink(spark, rejects)
+    if table is None:
+        table = conform.conform_to_table(logs.limit(0))[1]
+    return table.select("partition", "offset", "column", "length")
 
 
 def partition_logs_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,15 +341,10 @@ def _slots(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
-def topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The topic export as a stream; an export with fewer splits than task slots is spread over them."""
+def topic_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 100) -> DataFrame:
+    """The topic export as a stream, so many files a micro-batch."""
     use_utc(spark)
-    path = table_path(data_dir, "log_messages")
-    slots = spark.sparkContext.defaultParallelism
-    splits = spark.read.parquet(path).rdd.getNumPartitions()
-    return read_topic_stream(
-        spark, path, max_files_per_trigger=max_files_per_trigger, spread_to=slots if splits < slots else None
-    )
+    return read_topic_stream(spark, table_path(data_dir, "log_messages"), max_files_per_trigger=max_files_per_trigger)
 
 
 def _live_run(spark: SparkSession, data_dir: str, label: str, sinks_: tuple[str, ...]) -> Tables:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtables.schemas import LOG_COLUMNS
+from logtables.sinks.tables import without_tombstones
 
 SINKS = ("raw_logs", "service_metrics", "alerts")
 
@@ -50,10 +51,12 @@ def raw_rows(logs: DataFrame) -> DataFrame:
 
 
 def read_sink(spark: SparkSession, path: str) -> DataFrame | None:
-    """A sink table, or None when nothing was ever written to it."""
+    """A sink table, or None when nothing was ever written to it.  A table that can't be read raises."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+        return without_tombstones(spark.read.parquet(path))
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
 
 

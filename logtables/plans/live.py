@@ -51,6 +51,9 @@ class LiveJob:
         except Exception:
             self.stop()
             raise
+        for sink, dropped in self.rows_dropped_as_late().items():
+            if dropped:
+                log.warning("%s: %d rows came behind the watermark and were dropped", sink, dropped)
 
     def rows_dropped_as_late(self) -> dict[str, int]:
         """Per sink, the rows Spark's stateful operators dropped behind the watermark, summed over the

@@ -3,7 +3,8 @@
 A table written by :func:`append_batch` is partitioned by ``source`` and ``batch_id``.  Writing a
 batch replaces exactly that batch's partition (dynamic partition overwrite), so a micro-batch replayed
 after a crash, or a backfill run again, leaves one copy of its rows.  An empty batch creates no
-partition and no files.
+partition and no files, unless it is a rerun of one that had rows: those are then replaced by a
+tombstone, one row without a time, which :func:`without_tombstones` and every time range leave out.
 """
 
 from __future__ import annotations
@@ -34,17 +35,19 @@ def append_batch(
     created_at: bool = False,
     limits: Sequence[tuple[str, int | None]] | None = None,
     rejects_path: str | None = None,
+    rerun: bool = False,
 ) -> int:
     """Write ``batch`` as batch ``batch_id`` of ``source`` and return the rows written.
 
     Column names are stored in snake_case (``windowStart`` becomes ``window_start``).  ``created_at``
     stamps the write time.  With ``limits`` (a table of bounded column widths), rows that break a limit go to
-    ``rejects_path`` instead, written the same replay-safe way.  A failed write raises.
+    ``rejects_path`` instead, written the same replay-safe way.  ``rerun`` says that the batch may have been
+    written before from other input, so that an empty one has to replace its rows too.  A failed write raises.
     """
     if limits is not None:
         batch, rejects = conform_to_table(batch, limits)
         if rejects_path is not None:
-            append_batch(rejects, rejects_path, source, batch_id, file_format=file_format)
+            append_batch(rejects, rejects_path, source, batch_id, file_format=file_format, rerun=rerun)
     batch = snake_case_columns(batch)
     if created_at:
         batch = stamp_created_at(batch)
@@ -52,19 +55,29 @@ def append_batch(
         F.lit(source).alias("source"), F.lit(batch_id).cast("bigint").alias("batch_id"), *batch.columns
     )
     observation = Observation(f"written-{uuid.uuid4().hex}")
-    observed = tagged.observe(observation, F.count(F.lit(1)).alias("rows"))
-    (
-        observed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*BATCH_COLUMNS)
-        .format(file_format)
-        .save(path)
-    )
+    _replace_batches(tagged.observe(observation, F.count(F.lit(1)).alias("rows")), path, file_format)
     rows = int(observation.get.get("rows", 0))
+    if rerun and not rows:
+        held = tagged.sparkSession.read.format(file_format).schema(tagged.schema).load(path)
+        held = held.where((F.col("source") == F.lit(source)) & (F.col("batch_id") == F.lit(batch_id)))
+        tombstone = [F.lit(None).cast(f.dataType).alias(f.name) for f in tagged.schema if f.name not in BATCH_COLUMNS]
+        _replace_batches(held.limit(1).select(*BATCH_COLUMNS, *tombstone), path, file_format)
     log.info("wrote %d rows to %s (source %s, batch %d)", rows, path, source, batch_id)
     return rows
 
 
+def _replace_batches(tagged: DataFrame, path: str, file_format: str) -> None:
+    """Write rows that carry ``BATCH_COLUMNS``, replacing the batches they belong to and no others."""
+    writer = tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*BATCH_COLUMNS).format(file_format).save(path)
+
+
+def without_tombstones(table: DataFrame) -> DataFrame:
+    """The rows of a log, alert or metrics table, less the marks of batches that became empty."""
+    times = [name for name in ("event_time", "window_start") if name in table.columns]
+    return table.where(F.col(times[0]).isNotNull()) if times else table
+
+
 def append_jdbc(
     batch: DataFrame,
     url: str,

@@ -22,19 +22,15 @@ def _file_glob(path: str) -> str:
 
 
 def read_topic(
-    spark: SparkSession, path: str, file_format: str = "parquet", min_splits: int | None = None
+    spark: SparkSession, path: str, file_format: str = "parquet", spread_to: int | None = None
 ) -> DataFrame:
     """All records of an exported topic as a batch DataFrame.
 
-    Decoding payloads is the CPU-heavy step, so an export read as fewer splits than there are task
-    slots (``min_splits``, by default the default parallelism) is spread over that many.  A large
-    export already has more splits than slots and is left as read.
+    Decoding payloads is the CPU-heavy step: for an export of a few large files that can't be split,
+    ``spread_to`` deals the records out to that many tasks first, at the cost of a shuffle.
     """
     records = spark.read.format(file_format).schema(TOPIC).load(path)
-    slots = min_splits or spark.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < slots:
-        records = records.repartition(slots)
-    return records
+    return records.repartition(spread_to) if spread_to else records
 
 
 def read_topic_stream(
