@@ -15,7 +15,7 @@ from logtables.operators.metrics import is_error
 from logtables.schemas import LATENCY_THRESHOLD_MS
 
 
-def _catalog_entries(catalog: DataFrame) -> DataFrame:
+def catalog_entries(catalog: DataFrame) -> DataFrame:
     """One entry per catalog service (the first team and tier by name, should a name repeat)."""
     return catalog.where(F.col("service").isNotNull()).groupBy("service").agg(
         F.min("team").alias("team"), F.min("tier").alias("tier"), F.max("critical").alias("critical")
@@ -33,7 +33,7 @@ def team_health(logs: DataFrame, catalog: DataFrame, threshold_ms: int = LATENCY
         F.max("latency_ms").alias("max_latency_ms"),
         F.count_if(alert_condition(threshold_ms)).alias("alerts"),
     )
-    owned = join_small(per_service, _catalog_entries(catalog).select("service", "team", "tier"), "service")
+    owned = join_small(per_service, catalog_entries(catalog).select("service", "team", "tier"), "service")
     return owned.groupBy("team", "tier").agg(
         F.count(F.lit(1)).alias("services"),
         F.sum("events").alias("events"),
@@ -53,7 +53,7 @@ def catalog_coverage(logs: DataFrame, catalog: DataFrame) -> DataFrame:
     service with no logs under its name or a variant of it.  ``rows`` counts the logs.
     """
     names = logs.groupBy("service").agg(F.count(F.lit(1)).alias("rows"))
-    listed = _catalog_entries(catalog).groupBy(F.lower(F.trim("service")).alias("name")).agg(
+    listed = catalog_entries(catalog).groupBy(F.lower(F.trim("service")).alias("name")).agg(
         F.collect_set("service").alias("entries"), F.min("service").alias("first_entry")
     )
     keyed = names.withColumn("name", F.lower(F.trim("service")))

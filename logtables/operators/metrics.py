@@ -100,3 +100,19 @@ def dedupe_stored_metrics(metrics: DataFrame) -> DataFrame:
     other values are kept.
     """
     return metrics.groupBy(*METRIC_COLUMNS).agg(F.min("id").alias("id")).select("id", *METRIC_COLUMNS)
+
+
+def audit_stored_metrics(logs: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Windows of a service whose stored event or error counts differ from those of the logs.
+
+    Re-appended copies of a metric row count once; the other rows of a window and service add up, since
+    several jobs may each have written a part.  Where only one side has the window, the other's counts are null.
+    """
+    keys = ["window_start", "service"]
+    logged = service_metrics(logs).select(*keys, F.col("events").alias("logged_events"), F.col("errors").alias("logged_errors"))
+    stored = dedupe_stored_metrics(metrics).select(*keys, F.col("events").alias("stored_events"), F.col("errors").alias("stored_errors"))
+    counts = ["logged_events", "stored_events", "logged_errors", "stored_errors"]
+    # a union, unlike a join, brings null services together without ado
+    both = logged.unionByName(stored, allowMissingColumns=True).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts])
+    same = F.col("logged_events").eqNullSafe(F.col("stored_events")) & F.col("logged_errors").eqNullSafe(F.col("stored_errors"))
+    return both.where(~same)

@@ -133,6 +133,13 @@ def untimed_rejects(records: DataFrame, keys: Sequence[str] = RECORD_KEY) -> Dat
     )
 
 
+def untimed_documents(documents: DataFrame) -> DataFrame:
+    """The documents ``normalize_documents`` drops, with the reason (as in ``untimed_rejects``) and the time text."""
+    untimed = parse_document_times(documents).where(F.col("event_time").isNull())
+    reason = F.when(F.col("timestamp").isNull(), F.lit("missing_time")).otherwise(F.lit("bad_time"))
+    return untimed.select("doc_id", reason.alias("reason"), F.col("timestamp").alias("raw_time"))
+
+
 def field_type_errors(records: DataFrame, keys: Sequence[str] = RECORD_KEY) -> DataFrame:
     """One row per record and wire field whose JSON value has the wrong type, with its JSON text.
 

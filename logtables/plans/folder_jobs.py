@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from logtables.functions.names import snake_case
-from logtables.operators import alerts, conform, dashboards, delivery, metrics, normalize, reports
+from logtables.operators import alerts, conform, dashboards, delivery, failures, metrics, normalize, outages, reports
 from logtables.operators import anomalies
 from logtables.operators import catalog as catalog_reports
 from logtables.operators import sessions
-from logtables.plans import backfill, hybrid, live
+from logtables.plans import backfill, consolidation, hybrid, live
 from logtables.plans.layout import SINKS, Tables, read_sink, written_rows
 from logtables.plans.layout import raw_rows as layout_raw_rows
 from logtables.schemas import ALERT, ALERT_COLUMNS, LOG, LOG_COLUMNS, METRIC_COLUMNS, METRICS, RAW_LOG_TEXT_LIMITS
@@ -495,3 +495,34 @@ def latency_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def session_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.session_activity(log_store(spark, data_dir))
+
+
+# Outages, failures and cleanup.
+
+
+def incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    found = outages.incidents(log_store(spark, data_dir), _catalog(spark, data_dir))
+    return found.select("service", "start_time", "end_time", "alerts", "users", "hosts", "team")
+
+
+def silent_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outages.silent_periods(log_store(spark, data_dir), _catalog(spark, data_dir))
+
+
+def new_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failures.new_failures(log_store(spark, data_dir))
+
+
+def correlated_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    return failures.correlated_failures(log_store(spark, data_dir))
+
+
+def audit_stored_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.audit_stored_metrics(log_store(spark, data_dir), metric_rows(spark, data_dir))
+
+
+def consolidate_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean log table written from both sources and read back."""
+    tables = Tables(run_dir(spark, "consolidate"))
+    consolidation.run_consolidation(log_messages(spark, data_dir), log_documents(spark, data_dir), tables)
+    return consolidation.clean_logs(spark, tables)

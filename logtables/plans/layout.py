@@ -16,7 +16,7 @@ SINKS = ("raw_logs", "service_metrics", "alerts")
 
 @dataclass(frozen=True)
 class Tables:
-    """The three shared sink tables (and the quarantine of untimed records) under one folder."""
+    """The three shared sink tables, the quarantine of untimed records and the clean log table under one folder."""
 
     root: str
 
@@ -36,6 +36,10 @@ class Tables:
     def untimed(self) -> str:
         return f"{self.root}/untimed_rejects"
 
+    @property
+    def clean_logs(self) -> str:
+        return f"{self.root}/clean_logs"
+
     def path(self, sink: str) -> str:
         return getattr(self, sink)
 
