@@ -10,8 +10,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from logtables.functions.payloads import json_fields_as_text, json_object, wire_type_errors
+from pyspark.sql.types import StringType
+
+from logtables.functions.payloads import (
+    is_json_object,
+    json_fields_as_text,
+    json_object,
+    may_have_type_errors,
+    texts_as_written,
+    wire_type_errors,
+)
 from logtables.functions.times import parse_event_time
 from logtables.schemas import LOG_COLUMNS, WIRE, WIRE_FIELDS, WIRE_TO_LOG
 
@@ -46,9 +54,13 @@ def parse_json_logs(
     the wrong type nulls that field alone (numbers) or keeps its JSON text (strings), keys match
     case-sensitively and unknown keys are ignored.  ``keys`` and ``carry`` columns pass through.
     """
-    decoded = json_object(_payload(), WIRE).alias("wire")
-    fields = [F.col(f"wire.{name}") for name in WIRE_FIELDS]
-    return records.select(*keys, *carry, decoded).select(*keys, *carry, *fields)
+    decoded = [json_object(_payload(), WIRE).alias("wire"), texts_as_written(_payload()).alias("written")]
+    written = F.when(F.col("wire").isNotNull(), F.col("written"))
+    fields = [
+        F.coalesce(written[f.name], F.col(f"wire.{f.name}")).alias(f.name) if f.dataType == StringType() else F.col(f"wire.{f.name}")
+        for f in WIRE.fields
+    ]
+    return records.select(*keys, *carry, *decoded).select(*keys, *carry, *fields)
 
 
 def clean_documents(documents: DataFrame, id_column: str = "_id") -> DataFrame:
@@ -119,8 +131,9 @@ def untimed_rejects(records: DataFrame, keys: Sequence[str] = RECORD_KEY) -> Dat
         *keys,
         json_object(text, "struct<timestamp:string>").getField("timestamp").alias("wire_time"),
         json_fields_as_text(text).alias("fields"),
+        texts_as_written(text).alias("written"),
     )
-    raw_time = F.col("fields").getItem("timestamp")
+    raw_time = F.when(F.col("fields").isNotNull(), F.coalesce(F.col("written")["timestamp"], F.col("fields")["timestamp"]))
     reason = (
         F.when(F.col("fields").isNull(), F.lit("unparsable"))
         .when(raw_time.isNull(), F.lit("missing_time"))
@@ -143,29 +156,11 @@ def untimed_documents(documents: DataFrame) -> DataFrame:
 def field_type_errors(records: DataFrame, keys: Sequence[str] = RECORD_KEY) -> DataFrame:
     """One row per record and wire field whose JSON value has the wrong type, with its JSON text.
 
-    These are the values permissive parsing silently nulls or turns into text.  The payload is
-    parsed once per record into a variant and once into a map of field texts; each step is its own
-    projection so neither parse is repeated per field.
+    These are the values permissive parsing silently nulls or turns into text.
     """
-    text = _payload()
-    fields = WIRE.fieldNames()
-    parsed = records.select(*keys, F.try_parse_json(text).alias("j"), json_fields_as_text(text).alias("m"))
-    nodes = parsed.select(
-        *keys, "m", *[F.variant_get("j", f"$.{name}", "variant").alias(f"v{i}") for i, name in enumerate(fields)]
-    )
-    kinds = nodes.select(
-        *keys, "m", *[f"v{i}" for i in range(len(fields))],
-        *[F.schema_of_variant(f"v{i}").alias(f"k{i}") for i in range(len(fields))],
-    )
-    errors = wire_type_errors(
-        "m",
-        {name: f"k{i}" for i, name in enumerate(fields)},
-        {name: f"v{i}" for i, name in enumerate(fields)},
-    )
-    return (
-        kinds.select(*keys, F.explode(errors).alias("error"))
-        .select(*keys, F.col("error.field").alias("field"), F.col("error.raw").alias("raw"))
-    )
+    objects = records.where(may_have_type_errors(_payload()) & is_json_object(_payload()))
+    errors = objects.select(*keys, F.explode(wire_type_errors(_payload())).alias("error"))
+    return errors.select(*keys, F.col("error.key").alias("field"), F.col("error.raw").alias("raw"))
 
 
 def combine_live_and_history(live_logs: DataFrame, history_logs: DataFrame) -> DataFrame:

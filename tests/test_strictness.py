@@ -6,7 +6,7 @@ import datetime as dt
 
 from logtables.operators.catalog import catalog_coverage
 from logtables.operators.dashboards import time_range
-from logtables.operators.normalize import parse_json_logs
+from logtables.operators.normalize import field_type_errors, parse_json_logs, untimed_rejects
 
 
 def test_only_standard_json_is_decoded(spark):
@@ -19,6 +19,35 @@ def test_only_standard_json_is_decoded(spark):
     assert rows[2]["latencyMs"] is None
 
 
+def test_json_text_is_kept_as_written(spark):
+    # made-up payloads with odd spacing, number forms, nesting and a repeated key
+    payloads = [
+        r'{"userId": 12.50, "service": { "a": [1, {"b": "}\""}] }, "status": "5\u00303", "latencyMs": 1e3, "msg": "\"level\": 7", "path": true}',
+        '{"x": {"level": 1, "host": [2]}, "level": 1, "host": 3, "level": "INFO", "timestamp": 1.70e9, "status": 3000000000, "latencyMs": -5}',
+        '{"level": 5, broken',
+        '[{"level": 5}]',
+    ]
+    records = spark.createDataFrame([(0, k, text.encode()) for k, text in enumerate(payloads)], "partition int, offset long, value binary")
+    errors = {(r["offset"], r["field"]): r["raw"] for r in field_type_errors(records).collect()}
+    service = r'{ "a": [1, {"b": "}\""}] }'
+    assert errors == {
+        (0, "userId"): "12.50",
+        (0, "service"): service,
+        (0, "status"): r'"5\u00303"',
+        (0, "latencyMs"): "1e3",
+        (0, "path"): "true",
+        (1, "host"): "3",
+        (1, "timestamp"): "1.70e9",
+        (1, "status"): "3000000000",
+    }
+    rows = {r["offset"]: r for r in parse_json_logs(records).collect()}
+    assert [rows[0][c] for c in ("userId", "service", "path", "msg", "status")] == ["12.50", service, "true", '"level": 7', None]
+    assert [rows[1][c] for c in ("level", "host", "timestamp", "latencyMs")] == ["INFO", "3", "1.70e9", -5]
+    assert rows[2]["level"] is None and rows[3]["level"] is None
+    rejects = {r["offset"]: (r["reason"], r["raw_time"]) for r in untimed_rejects(records).collect()}
+    assert rejects[1] == ("bad_time", "1.70e9") and rejects[2] == ("unparsable", None)
+
+
 def test_mixed_case_catalog_names_match(spark):
     logs = spark.createDataFrame([("Checkout-API",), ("checkout-api ",), ("other",)], "service string")
     catalog = spark.createDataFrame([("Checkout-API", "t", "critical", True), ("idle", "t", "internal", False)], "service string, team string, tier string, critical boolean")
