@@ -2,18 +2,18 @@
 
 Random-looking text is no secret by itself.  A base64 or hex candidate is decoded and reported only if
 it parses: DER with nested lengths that add up, an OpenSSH private key, or a signed token whose header
-names an algorithm.
+names an algorithm.  A key ends where its own lengths say, whatever text follows it.
 """
 
 from __future__ import annotations
 
 import base64
-import binascii
 import hashlib
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +31,13 @@ PATTERNS = {
 }
 KINDS = (*PATTERNS, "der", "openssh", "jwt")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{32,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+#: The body between the lines around a private key; its line ends may be indented or written as escapes.
+_PEM = re.compile(
+    r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY-----(?:\s|\\[nr])*+"
+    r"([A-Za-z0-9+/]++(?:(?:\s|\\[nr])++[A-Za-z0-9+/]++)*+={0,2})(?:\s|\\[nr])*+-----END "
+)
+#: Where a sequence in DER or an OpenSSH key may start in a run of base64: at its start, at a line's or after a dash.
+_KEY_START = re.compile(r"(?<![^\n-])(?=M[A-P]|b3BlbnNzaC1rZXktdjEA)")
 _HEX = re.compile(r"(?:[0-9a-fA-F]{2}){24,}")
 _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 _OPENSSH = b"openssh-key-v1\x00"
@@ -51,34 +58,50 @@ def _der_end(data: bytes, at: int) -> tuple[int, int] | None:
     return (body, body + size) if body + size <= len(data) else None
 
 
-def is_der_key(data: bytes) -> bool:
-    """A private key in DER: one sequence filling the data, whose members fill it, the first a version number.
-
-    Public keys and certificates start with a sequence instead and are not reported.
-    """
+def _members(data: bytes) -> list[tuple[int, bytes]]:
+    """Tags and contents in a DER sequence that fills the data and that its members fill; empty if it isn't one."""
     if data[:1] != b"\x30" or (whole := _der_end(data, 0)) is None or whole[1] != len(data):
-        return False
+        return []
     at, members = whole[0], []
     while at < whole[1]:
         if (inner := _der_end(data, at)) is None or inner[1] > whole[1]:
-            return False
+            return []
         members.append((data[at], data[inner[0] : inner[1]]))
         at = inner[1]
+    return members
+
+
+def is_der_key(data: bytes) -> bool:
+    """A private key in DER: one sequence filling the data, whose members fill it, the first a version number.
+
+    Public keys and certificates start with a sequence instead and are not reported.
+    """
+    members = _members(data)
     if len(members) < 3 or members[0][0] != 0x02 or members[0][1] not in (b"\x00", b"\x01"):
         return False
     return members[1][0] in (0x02, 0x04, 0x30)
 
 
-def is_openssh_key(data: bytes) -> bool:
-    """An OpenSSH private key: its magic, then four length-prefixed fields or counts that fit the data."""
+def openssh_end(data: bytes) -> int | None:
+    """Where the OpenSSH private key that ``data`` starts with ends; None if its magic and fields don't fit.
+
+    A key cut short ends with the data.
+    """
     if not data.startswith(_OPENSSH):
-        return False
+        return None
     at = len(_OPENSSH)
+    cipher = data[at + 4 : at + 4 + int.from_bytes(data[at : at + 4])]
     for _ in ("cipher", "kdf", "kdf options"):
         if at + 4 > len(data):
-            return False
+            return None
         at += 4 + int.from_bytes(data[at : at + 4])
-    return at + 4 <= len(data) and 1 <= int.from_bytes(data[at : at + 4]) <= 16
+    keys = int.from_bytes(data[at : at + 4])
+    if at + 4 > len(data) or not 1 <= keys <= 16:
+        return None
+    at += 4
+    for _ in range(keys + 1):  # the public keys, then all private ones together
+        at += 4 + int.from_bytes(data[at : at + 4])
+    return min(len(data), at + 16 * cipher.endswith((b"-gcm@openssh.com", b"-poly1305@openssh.com")))
 
 
 def is_signed_token(token: str) -> bool:
@@ -91,12 +114,44 @@ def is_signed_token(token: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str)
 
 
-def _decoded(candidate: str) -> bytes:
-    packed = re.sub(r"[\r\n=]", "", candidate).translate(str.maketrans("-_", "+/"))
-    try:
-        return base64.b64decode(packed[: len(packed) - (len(packed) % 4 == 1)] + "=" * (-len(packed) % 4))
-    except (ValueError, binascii.Error):
-        return b""
+def _decoded(packed: bytes) -> bytes:
+    """Base64 of either alphabet, without line ends and padding."""
+    whole = packed[: len(packed) - (len(packed) % 4 == 1)].translate(bytes.maketrans(b"-_", b"+/"))
+    return base64.b64decode(whole + b"=" * (-len(whole) % 4))
+
+
+def _value_at_start(packed: bytes) -> tuple[str | None, int]:
+    """The kind of key that starts a run of base64, and the characters of the key or of another DER value there."""
+    if packed.startswith(b"b3Bl"):
+        size = openssh_end(_decoded(packed))
+        return ("openssh", -(-size * 4 // 3)) if size else (None, 0)
+    head = _decoded(packed[:8])
+    size = 2 + (head[1] & 0x7F if head[1] & 0x80 else 0)
+    size += int.from_bytes(head[2:size]) if head[1] & 0x80 else head[1]
+    length = -(-size * 4 // 3)
+    if length > len(packed):
+        return None, 0
+    data = _decoded(packed[:length])[:size]
+    if is_der_key(data):
+        return "der", length
+    return None, length if _members(data) else 0
+
+
+def _keys_in(candidate: str) -> Iterator[tuple[str, int, int]]:
+    """Kind, start and end of each key in lines of base64; a key inside another DER value is part of that."""
+    raw = np.frombuffer(candidate.encode(), np.uint8)
+    places = np.flatnonzero((raw != 10) & (raw != 13) & (raw != 61))
+    packed, done = raw[places].tobytes(), 0
+    for m in _KEY_START.finditer(candidate):
+        start = int(np.searchsorted(places, m.start()))
+        if start < done or len(packed) - start < 32:
+            continue
+        kind, length = _value_at_start(packed[start:])
+        done = start + length
+        if kind:
+            end = int(places[done - 1]) + 1
+            padding = -length % 4
+            yield kind, m.start(), end + (padding if candidate.startswith("=" * padding, end) else 0)
 
 
 def find_spans(text: str) -> list[Span]:
@@ -106,14 +161,22 @@ def find_spans(text: str) -> list[Span]:
         for m in pattern.finditer(text):
             if m.end(group) - m.start(group) >= least:
                 found.append((m.start(), place, m.end()))
+    enclosed = []
+    for m in _PEM.finditer(text) if "PRIVATE KEY-----" in text else ():
+        packed = re.sub(r"\s|\\[nr]|=", "", m[1]).encode()
+        if len(packed) >= 32 and (kind := _value_at_start(packed)[0]):
+            enclosed.append((m.start(1), KINDS.index(kind), m.end(1)))
+    found += enclosed
     for m in _BASE64.finditer(text):
-        data = _decoded(m[0])
-        for kind, confirms in (("der", is_der_key), ("openssh", is_openssh_key)):
-            if confirms(data):
-                found.append((m.start(), KINDS.index(kind), m.end()))
+        for kind, start, end in _keys_in(m[0]) if _KEY_START.search(m[0]) else ():
+            start, end = m.start() + start, m.start() + end
+            if not any(begin < end and start < close for begin, _, close in enclosed):
+                found.append((start, KINDS.index(kind), end))
     for m in _HEX.finditer(text):
-        if is_der_key(bytes.fromhex(m[0])):
-            found.append((m.start(), KINDS.index("der"), m.end()))
+        data = bytes.fromhex(m[0])
+        size = (_der_end(data, 0) or (0, 0))[1]
+        if is_der_key(data[:size]):
+            found.append((m.start(), KINDS.index("der"), m.start() + 2 * size))
     for m in _TOKEN.finditer(text):
         if is_signed_token(m[0]):
             found.append((m.start(), KINDS.index("jwt"), m.end()))
