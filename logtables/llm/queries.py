@@ -70,3 +70,10 @@ def language(spark: SparkSession, sf_dir: str) -> DataFrame:
     from logtables.llm.language import language_report
 
     return language_report(_table(spark, sf_dir, "documents"))
+
+
+def token_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's place and checksum in flat token files."""
+    from logtables.llm.token_files import token_file_report
+
+    return token_file_report(_table(spark, sf_dir, "documents"))
