@@ -1,8 +1,8 @@
 """Token ids of documents in flat binary files that training jobs map into memory.
 
-A folder holds parts in ascending order of document id.  A part is three files: ``.ids`` (unsigned 32-bit token ids,
-nothing between documents), ``.ends`` (64-bit: for each document, the ids of the part up to its end) and ``.docs``
-(64-bit document ids).  All numbers are little-endian.  The table ``parts`` beside them names the parts that count and
+A folder holds parts in ascending order of document id.  A part is three files: ``.ids`` (unsigned token ids, of 16 bits
+where the vocabulary allows it, else of 32, nothing between documents), ``.ends`` (64-bit: for each document, the ids of the
+part up to its end) and ``.docs`` (64-bit document ids).  All numbers are little-endian.  The table ``parts`` beside them names the parts that count and
 says how many documents and ids lie before each: prefix sums over the parts' sizes.  A file outside that table is what
 an attempt of a lost executor left.
 """
@@ -24,8 +24,9 @@ from logtables.session import run_dir
 
 END_ID = 1
 ROWS_PER_SLICE = 512
-#: A part: its place in the order, its files' common name, documents, those without an id (they come first), token ids.
-PART = "part int, name string, documents bigint, without_id bigint, tokens bigint"
+#: A part: its place in the order, its files' common name, bytes of a token id, documents, those without an id (they come
+#: first), token ids.
+PART = "part int, name string, width int, documents bigint, without_id bigint, tokens bigint"
 DOCUMENT = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
 
@@ -51,6 +52,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
         files.create_dir(path)
         part = TaskContext.get().partitionId()
         name = f"{part:06d}-{uuid.uuid4().hex}"  # every attempt has files of its own
+        width = 2 if max(words.largest_id, end_id) < 1 << 16 else 4
         documents = without_id = tokens = 0
         with (
             files.open_output_stream(f"{path}/{name}.ids") as ids_file,
@@ -62,13 +64,14 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
                     batch = whole.slice(begin, ROWS_PER_SLICE)
                     encoded = [ids + end for ids in words.encode([text or "" for text in batch.column(1).to_pylist()])]
                     ends = tokens + np.cumsum([len(ids) // 4 for ids in encoded])
-                    ids_file.write(b"".join(encoded))
+                    ids_file.write(np.frombuffer(b"".join(encoded), "<u4").astype(f"<u{width}").tobytes())
                     ends_file.write(ends.astype("<i8").tobytes())
                     docs_file.write(batch.column(0).fill_null(0).to_numpy().astype("<i8").tobytes())
                     documents, without_id, tokens = documents + len(encoded), without_id + batch.column(0).null_count, int(ends[-1])
         if documents:
-            row = {"part": [part], "name": [name], "documents": [documents], "without_id": [without_id], "tokens": [tokens]}
-            yield pa.RecordBatch.from_pydict(row, pa.schema([("part", pa.int32()), ("name", pa.string()), *[(c, pa.int64()) for c in list(row)[2:]]]))
+            kinds = [pa.int32(), pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+            row = [pa.array([value], kind) for value, kind in zip((part, name, width, documents, without_id, tokens), kinds, strict=True)]
+            yield pa.RecordBatch.from_arrays(row, names=["part", "name", "width", "documents", "without_id", "tokens"])
 
     spark = documents.sparkSession
     ranged.mapInArrow(write, PART).write.parquet(f"{folder}/written")
@@ -79,9 +82,9 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document in the files: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and its ``ids``."""
+    """Every document in the files: ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and its ``ids`` (32-bit)."""
     parts = spark.read.parquet(f"{folder}/parts")
-    parts = parts.repartitionByRange(max(1, parts.count()), "part").select("name", "without_id", "first_token")
+    parts = parts.repartitionByRange(max(1, parts.count()), "part").select("name", "width", "without_id", "first_token")
 
     def read(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = _files(folder)
@@ -92,8 +95,9 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 for begin in range(0, len(docs), ROWS_PER_SLICE):
                     some = slice(begin, begin + ROWS_PER_SLICE)
                     missing = np.arange(begin, begin + len(docs[some])) < part["without_id"]
-                    bounds = 4 * np.concatenate([starts[some][:1], ends[some]])
-                    data = [None, pa.py_buffer((bounds - bounds[0]).astype("<i4")), ids_file.read_buffer(int(bounds[-1] - bounds[0]))]
+                    bounds = np.concatenate([starts[some][:1], ends[some]])
+                    own = np.frombuffer(ids_file.read_buffer(part["width"] * int(bounds[-1] - bounds[0])), f"<u{part['width']}").astype("<u4")
+                    data = [None, pa.py_buffer((4 * (bounds - bounds[0])).astype("<i4")), pa.py_buffer(own)]
                     ids = pa.Array.from_buffers(pa.binary(), len(missing), data)
                     columns = [pa.array(docs[some], mask=missing), pa.array(starts[some] + part["first_token"]), pa.array(ends[some] - starts[some]), ids]
                     yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "start", "n_tokens", "ids"])

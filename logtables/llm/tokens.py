@@ -29,6 +29,7 @@ class WordTokenizer:
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
+        self.largest_id = max(self._tokenizer.get_vocab().values())
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         letters = filter(_LETTERS.fullmatch, map(chr, range(0x250)))
         self._folded = {ord(letter): as_bytes.pre_tokenize_str(letter.lower())[0][0] for letter in letters}
