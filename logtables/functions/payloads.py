@@ -54,7 +54,7 @@ def is_json_object(text: Column | str) -> Column:
 
 
 _INSIDE = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
-MAX_NESTING = 32
+MAX_NESTING = 128
 
 
 def _member_pattern() -> str:

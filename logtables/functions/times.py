@@ -59,6 +59,11 @@ def utc_hour(ts: Column | str) -> Column:
     return F.pmod(F.floor(_micros(ts) / F.lit(3600 * MICROS_PER_SECOND)), F.lit(24)).cast("int")
 
 
+def utc_hours(ts: Column | str) -> Column:
+    """Whole hours since 1970."""
+    return F.floor(_micros(ts) / F.lit(3600 * MICROS_PER_SECOND)).cast("int")
+
+
 def utc_date(ts: Column | str) -> Column:
     """Calendar date in UTC."""
     return F.date_from_unix_date(F.floor(_micros(ts) / F.lit(86400 * MICROS_PER_SECOND)).cast("int"))

@@ -116,3 +116,29 @@ def audit_stored_metrics(logs: DataFrame, metrics: DataFrame) -> DataFrame:
     both = logged.unionByName(stored, allowMissingColumns=True).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in counts])
     same = F.col("logged_events").eqNullSafe(F.col("stored_events")) & F.col("logged_errors").eqNullSafe(F.col("stored_errors"))
     return both.where(~same)
+
+
+def repair_stored_metrics(logs: DataFrame, metrics: DataFrame) -> DataFrame:
+    """The one-minute metrics table as it should be: counts of the logs where there are logs, stored counts elsewhere.
+
+    ``change`` says how a window and service differs from what was stored: ``same`` or ``corrected`` counts, ``added`` where
+    nothing was stored, ``unchecked`` where the logs are gone.  Re-appended copies count once and the other rows of a window
+    add up; their latency is the mean weighted by events, over rows that have one.  Repairing the result again
+    changes no count.
+    """
+    keys = ["window_start", "service"]
+    values = ["events", "errors", "latency_ms"]
+    logged = service_metrics(logs).select(*keys, F.struct(*values).alias("logged"))
+    weight = F.when(F.col("latency_ms").isNotNull(), F.col("events"))
+    mean = F.try_divide(F.sum(F.col("latency_ms") * weight), F.sum(weight)).alias("latency_ms")
+    stored = dedupe_stored_metrics(metrics).groupBy(*keys).agg(F.sum("events").alias("events"), F.sum("errors").alias("errors"), mean)
+    stored = stored.select(*keys, F.struct(*values).alias("stored"))
+    # a union, unlike a join, brings null services together without ado
+    both = logged.unionByName(stored, allowMissingColumns=True).groupBy(*keys).agg(F.max("logged").alias("logged"), F.max("stored").alias("stored"))
+    same = (F.col("logged.events") == F.col("stored.events")) & (F.col("logged.errors") == F.col("stored.errors"))
+    change = (
+        F.when(F.col("logged").isNull(), "unchecked").when(F.col("stored").isNull(), "added").when(same, "same").otherwise("corrected")
+    )
+    kept = F.coalesce("logged", "stored")
+    end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(60_000_000))
+    return both.select("window_start", end.alias("window_end"), "service", *[kept[v].alias(v) for v in values], change.alias("change"))

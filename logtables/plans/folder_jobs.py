@@ -9,13 +9,15 @@ Each sets the session time zone to UTC, the zone of every log time, so results p
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from logtables.functions.names import snake_case
 from logtables.operators import alerts, conform, dashboards, delivery, failures, metrics, normalize, outages, reports
-from logtables.operators import anomalies
+from logtables.operators import anomalies, context, pseudonyms, totals, usage
 from logtables.operators import catalog as catalog_reports
 from logtables.operators import sessions
 from logtables.plans import backfill, consolidation, hybrid, live
@@ -27,8 +29,9 @@ from logtables.sinks import tables as sinks
 from logtables.sources.history import history_or_empty as load_history
 from logtables.sources.history import profile_history as _profile_history
 from logtables.sources.history import read_log_history
+from logtables.sources.tables import read_table
 from logtables.sources.topic import read_topic, read_topic_stream
-from logtables.streaming import dedupe
+from logtables.streaming import carried, dedupe, recovery, silence
 from logtables.streaming import metrics as streaming_metrics
 from logtables.streaming.writers import start_table_stream
 
@@ -43,7 +46,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     use_utc(spark)
-    return spark.read.parquet(table_path(data_dir, name))
+    return read_table(spark, table_path(data_dir, name))
 
 
 def log_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -489,6 +492,33 @@ def stream_deduplicated_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return _split_ref(spark.createDataFrame([], SINK_SCHEMAS["raw_logs"]) if table is None else table, LOG_COLUMNS)
 
 
+def _carrying_run(spark: SparkSession, records: DataFrame, step: carried.Step, label: str) -> DataFrame | None:
+    """The table that a stream with carried rows fills."""
+    root = run_dir(spark, label)
+    carried.start_carrying_stream(
+        records, step, f"{root}/found", f"{root}/carried", f"{root}/checkpoint", live.LIVE, shuffle_partitions=_slots(spark)
+    ).awaitTermination()
+    return read_sink(spark, f"{root}/found")
+
+
+def stream_silence_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The alarms that the topic as a stream raises for catalog services that went silent."""
+    step = silence.silence_alarms(_catalog(spark, data_dir))
+    table = _carrying_run(spark, silence.sightings(topic_stream(spark, data_dir)), step, "silence-alarms")
+    if table is None:
+        return spark.createDataFrame([], "service string, last_seen timestamp, alarm_time timestamp, team string")
+    return table.select("service", "last_seen", "alarm_time", "team")
+
+
+def stream_failure_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each failed request of the topic as a stream, when its user got through."""
+    table = _carrying_run(spark, recovery.outcomes(topic_stream(spark, data_dir)), recovery.failure_recoveries(), "failure-recovery")
+    columns = "partition int, offset bigint, failed_at timestamp, service string, user_id string, recovered_at timestamp"
+    if table is None:
+        return spark.createDataFrame([], columns)
+    return table.select("partition", "offset", "failed_at", "service", "user_id", "recovered_at")
+
+
 def latency_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.latency_anomalies(log_store(spark, data_dir))
 
@@ -526,3 +556,38 @@ def consolidate_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(run_dir(spark, "consolidate"))
     consolidation.run_consolidation(log_messages(spark, data_dir), log_documents(spark, data_dir), tables)
     return consolidation.clean_logs(spark, tables)
+
+
+# Tables derived from the stored logs.
+
+
+def _rewritten(spark: SparkSession, table: DataFrame, label: str, day_of: str | None = None) -> DataFrame:
+    """``table`` written as a whole, replacing what an earlier run wrote only once the new rows are there, and read back."""
+    path = f"{run_dir(spark, label)}/{label}"
+    sinks.append_batch(table, path, "store", 0, rerun=True, day_of=day_of)
+    written = read_sink(spark, path)
+    return table.limit(0) if written is None else written.select(*table.columns)
+
+
+def usage_by_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users and latencies of the last hour, day and week, from the table of summaries alone."""
+    return usage.usage_by_range(_rewritten(spark, usage.usage_summaries(log_store(spark, data_dir)), "usage-summaries", "minute"))
+
+
+def repair_stored_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored metrics corrected from the stored logs, written as a table."""
+    return _rewritten(spark, metrics.repair_stored_metrics(log_store(spark, data_dir), metric_rows(spark, data_dir)), "repaired-metrics")
+
+
+def pseudonymize_logs(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """The stored logs without personal data, written as a table to share.  Without a secret, a new one is drawn and forgotten."""
+    shared = pseudonyms.pseudonymize_logs(log_store(spark, data_dir), secret or secrets.token_hex(32))
+    return _rewritten(spark, shared, "shared-logs", "event_time")
+
+
+def alert_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    return context.alert_context(log_store(spark, data_dir), metric_rows(spark, data_dir))
+
+
+def traffic_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return totals.traffic_totals(log_store(spark, data_dir), _catalog(spark, data_dir))

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtables.schemas import LOG_COLUMNS
-from logtables.sinks.tables import without_tombstones
+from logtables.sinks.merging import read_merged
 
 SINKS = ("raw_logs", "service_metrics", "alerts")
 
@@ -56,12 +55,7 @@ def raw_rows(logs: DataFrame) -> DataFrame:
 
 def read_sink(spark: SparkSession, path: str) -> DataFrame | None:
     """A sink table, or None when nothing was ever written to it.  A table that can't be read raises."""
-    try:
-        return without_tombstones(spark.read.parquet(path))
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
+    return read_merged(spark, path)
 
 
 def written_rows(spark: SparkSession, tables: Tables, by: tuple[str, ...] = ("source",)) -> DataFrame:

@@ -1,6 +1,6 @@
 """Live job: the topic as a stream, normalized once, fanned out to three replay-safe tables.
 
-* ``raw_logs``: every normalized record, no watermark; records without a usable event time go to
+* ``raw_logs``: every normalized record, by day, no watermark; records without a usable event time go to
   the ``untimed_rejects`` quarantine from the same micro-batch.
 * ``service_metrics``: one-minute windows per service under a five-minute watermark, each emitted
   once when it closes.
@@ -25,7 +25,7 @@ from logtables.operators.normalize import normalize_logs, untimed_rejects
 from logtables.plans.layout import Tables, raw_rows, record_ref
 from logtables.schemas import LATENCY_THRESHOLD_MS
 from logtables.streaming.metrics import DEFAULT_WATERMARK, stream_service_metrics
-from logtables.sinks.tables import append_batch
+from logtables.sinks.tables import BatchWriter, append_batch
 from logtables.streaming.writers import start_stream, start_table_stream
 
 log = logging.getLogger(__name__)
@@ -82,6 +82,12 @@ def live_logs(records: DataFrame) -> DataFrame:
     return normalize_logs(records).withColumn("ref", record_ref())
 
 
+def write_raw_batch(records: DataFrame, tables: Tables, source: str, batch_id: int, writer: BatchWriter = append_batch) -> None:
+    """Write one micro-batch of topic records to ``raw_logs``, by day, and to ``untimed_rejects``."""
+    writer(raw_rows(live_logs(records)), tables.raw_logs, source, batch_id, day_of="event_time")
+    writer(untimed_rejects(records), tables.untimed, source, batch_id)
+
+
 def stream_raw_logs_to_table(
     records: DataFrame,
     tables: Tables,
@@ -89,6 +95,7 @@ def stream_raw_logs_to_table(
     source: str = LIVE,
     trigger: str | None = "available-now",
     *,
+    writer: BatchWriter = append_batch,
     shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append every normalized record to ``raw_logs`` and every untimed record, with its reason, to
@@ -101,8 +108,7 @@ def stream_raw_logs_to_table(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            append_batch(raw_rows(live_logs(batch)), tables.raw_logs, source, batch_id)
-            append_batch(untimed_rejects(batch), tables.untimed, source, batch_id)
+            write_raw_batch(batch, tables, source, batch_id, writer)
         finally:
             batch.unpersist()
 
@@ -125,6 +131,7 @@ def stream_metrics_to_table(
     *,
     window: str = "1 minute",
     watermark: str = DEFAULT_WATERMARK,
+    writer: BatchWriter = append_batch,
     shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each closed window's service metrics to ``service_metrics``; checkpoint
@@ -138,6 +145,7 @@ def stream_metrics_to_table(
         name=f"service_metrics_{source}",
         trigger=trigger,
         created_at=True,
+        writer=writer,
         shuffle_partitions=shuffle_partitions,
     )
 
@@ -150,6 +158,7 @@ def stream_alerts_to_table(
     trigger: str | None = "available-now",
     *,
     threshold_ms: int = LATENCY_THRESHOLD_MS,
+    writer: BatchWriter = append_batch,
     shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append an alert per failed or slow record to ``alerts``; checkpoint ``alerts_<source>``."""
@@ -161,6 +170,7 @@ def stream_alerts_to_table(
         name=f"alerts_{source}",
         trigger=trigger,
         created_at=True,
+        writer=writer,
         shuffle_partitions=shuffle_partitions,
     )
 
@@ -176,24 +186,26 @@ def start_live(
     window: str = "1 minute",
     watermark: str = DEFAULT_WATERMARK,
     sinks: tuple[str, ...] = ("raw_logs", "service_metrics", "alerts"),
+    writer: BatchWriter = append_batch,
     shuffle_partitions: int | None = None,
 ) -> LiveJob:
     """Start the live queries over a streaming DataFrame of topic records, one per sink.
 
+    ``writer`` puts batches into the tables, by default as Parquet folders.
     ``shuffle_partitions`` (default: the session setting) fixes each query's shuffle and state
     partitions at its first start.
     """
     logs = live_logs(records)
-    n = shuffle_partitions
+    common = {"writer": writer, "shuffle_partitions": shuffle_partitions}
     starters = {
         "raw_logs": lambda: stream_raw_logs_to_table(
-            records, tables, checkpoints, source, trigger, shuffle_partitions=n
+            records, tables, checkpoints, source, trigger, **common
         ),
         "service_metrics": lambda: stream_metrics_to_table(
-            logs, tables, checkpoints, source, trigger, window=window, watermark=watermark, shuffle_partitions=n
+            logs, tables, checkpoints, source, trigger, window=window, watermark=watermark, **common
         ),
         "alerts": lambda: stream_alerts_to_table(
-            logs, tables, checkpoints, source, trigger, threshold_ms=threshold_ms, shuffle_partitions=n
+            logs, tables, checkpoints, source, trigger, threshold_ms=threshold_ms, **common
         ),
     }
     job = LiveJob()

@@ -1,19 +1,25 @@
 """Replay-safe table writes.
 
-A table written by :func:`append_batch` is partitioned by ``source`` and ``batch_id``.  Writing a
-batch replaces exactly that batch's partition (dynamic partition overwrite), so a micro-batch replayed
-after a crash, or a backfill run again, leaves one copy of its rows.  An empty batch creates no
-partition and no files, unless it is a rerun of one that had rows: those are then replaced by a
-tombstone, one row without a time, which :func:`without_tombstones` and every time range leave out.
+A table written by :func:`append_batch` is partitioned by ``source`` and ``batch_id``, and on request by day
+within a batch.  Writing a batch replaces exactly that batch's partitions (dynamic partition overwrite), so a
+micro-batch replayed after a crash, or a backfill run again, leaves one copy of its rows.  An empty batch
+creates no partition and no files.  A rerun may have fewer rows than before: partitions that it no longer fills
+are overwritten with a file without rows.
+
+Jobs take any :class:`BatchWriter`; :func:`append_batch` is the one for tables in folders, and
+:class:`logtables.sinks.database.DatabaseWriter` the one for a database.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 import uuid
 from collections.abc import Sequence
+from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from logtables.functions.names import snake_case_columns
@@ -25,6 +31,35 @@ log = logging.getLogger(__name__)
 BATCH_COLUMNS = ("source", "batch_id")
 
 
+class BatchWriter(Protocol):
+    """Writes a batch to the table that ``path`` names and returns its rows; a batch written again replaces itself."""
+
+    def __call__(
+        self,
+        batch: DataFrame,
+        path: str,
+        source: str,
+        batch_id: int,
+        *,
+        created_at: bool = False,
+        limits: Sequence[tuple[str, int | None]] | None = None,
+        rejects_path: str | None = None,
+        rerun: bool = False,
+        day_of: str | None = None,
+    ) -> int: ...
+
+
+def stored_rows(batch: DataFrame, source: str, batch_id: int, created_at: bool = False) -> DataFrame:
+    """``batch`` as tables hold it: snake_case names (``windowStart`` becomes ``window_start``), its source and batch
+    in front and, with ``created_at``, the time of writing."""
+    if not re.fullmatch(r"[\w.-]+", source, re.ASCII):
+        raise ValueError(f"a source is named with letters, digits, '_', '.' and '-', not {source!r}")
+    batch = snake_case_columns(batch)
+    if created_at:
+        batch = stamp_created_at(batch)
+    return batch.select(F.lit(source).alias("source"), F.lit(batch_id).cast("bigint").alias("batch_id"), *batch.columns)
+
+
 def append_batch(
     batch: DataFrame,
     path: str,
@@ -36,80 +71,54 @@ def append_batch(
     limits: Sequence[tuple[str, int | None]] | None = None,
     rejects_path: str | None = None,
     rerun: bool = False,
+    day_of: str | None = None,
 ) -> int:
     """Write ``batch`` as batch ``batch_id`` of ``source`` and return the rows written.
 
-    Column names are stored in snake_case (``windowStart`` becomes ``window_start``).  ``created_at``
-    stamps the write time.  With ``limits`` (a table of bounded column widths), rows that break a limit go to
-    ``rejects_path`` instead, written the same replay-safe way.  ``rerun`` says that the batch may have been
-    written before from other input, so that an empty one has to replace its rows too.  A failed write raises.
+    With ``limits`` (a table of bounded column widths), rows that break a limit go to ``rejects_path`` instead,
+    written the same replay-safe way.  ``rerun`` says that the batch may have been written before from other input.
+    ``day_of`` names a time column; the table is then partitioned by its UTC date, ``event_date``, too.  A failed
+    write raises.
     """
     if limits is not None:
         batch, rejects = conform_to_table(batch, limits)
         if rejects_path is not None:
             append_batch(rejects, rejects_path, source, batch_id, file_format=file_format, rerun=rerun)
-    batch = snake_case_columns(batch)
-    if created_at:
-        batch = stamp_created_at(batch)
-    tagged = batch.select(
-        F.lit(source).alias("source"), F.lit(batch_id).cast("bigint").alias("batch_id"), *batch.columns
-    )
+    tagged = stored_rows(batch, source, batch_id, created_at)
+    partitions, day = list(BATCH_COLUMNS), F.lit("")
+    if day_of:
+        tagged = tagged.withColumn("event_date", utc_date(day_of))
+        partitions, day = [*partitions, "event_date"], F.col("event_date").cast("string")
+    held = _held_days(tagged.sparkSession, path, file_format, source, batch_id, day) if rerun else set()
     observation = Observation(f"written-{uuid.uuid4().hex}")
-    _replace_batches(tagged.observe(observation, F.count(F.lit(1)).alias("rows")), path, file_format)
-    rows = int(observation.get.get("rows", 0))
-    if rerun and not rows:
-        held = tagged.sparkSession.read.format(file_format).schema(tagged.schema).load(path)
-        held = held.where((F.col("source") == F.lit(source)) & (F.col("batch_id") == F.lit(batch_id)))
-        tombstone = [F.lit(None).cast(f.dataType).alias(f.name) for f in tagged.schema if f.name not in BATCH_COLUMNS]
-        _replace_batches(held.limit(1).select(*BATCH_COLUMNS, *tombstone), path, file_format)
+    counted = tagged.observe(observation, F.count(F.lit(1)).alias("rows"), F.collect_set(day).alias("days"))
+    counted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).format(file_format).save(path)
+    written = observation.get
+    for left in held.difference(written.get("days") or []):
+        folder = f"{path}/source={source}/batch_id={batch_id}" + (f"/event_date={left}" if day_of else "")
+        tagged.drop(*partitions).limit(0).write.mode("overwrite").format(file_format).save(folder)
+    rows = int(written.get("rows", 0))
     log.info("wrote %d rows to %s (source %s, batch %d)", rows, path, source, batch_id)
     return rows
 
 
-def _replace_batches(tagged: DataFrame, path: str, file_format: str) -> None:
-    """Write rows that carry ``BATCH_COLUMNS``, replacing the batches they belong to and no others."""
-    writer = tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*BATCH_COLUMNS).format(file_format).save(path)
-
-
-def without_tombstones(table: DataFrame) -> DataFrame:
-    """The rows of a log, alert or metrics table, less the marks of batches that became empty."""
-    times = [name for name in ("event_time", "window_start") if name in table.columns]
-    return table.where(F.col(times[0]).isNotNull()) if times else table
+def read_or_none(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame | None:
+    """A table, or None when nothing was ever written to it.  A table that can't be read raises."""
+    try:
+        return spark.read.format(file_format).load(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
 
 
-def append_jdbc(
-    batch: DataFrame,
-    url: str,
-    table: str,
-    source: str,
-    batch_id: int,
-    properties: dict[str, str] | None = None,
-    *,
-    batch_size: int = 10_000,
-    num_partitions: int | None = None,
-    limits: Sequence[tuple[str, int | None]] | None = None,
-) -> DataFrame:
-    """Append ``batch`` to a JDBC table, tagged with ``source`` and ``batch_id``.
-
-    Rows that break ``limits`` are not sent; they are returned so the caller can keep them.  A plain
-    JDBC append is at-least-once: after a replay, keep the newest copy per (source, batch_id).
-    """
-    rejects = None
-    if limits is not None:
-        batch, rejects = conform_to_table(batch, limits)
-    batch = snake_case_columns(batch)
-    tagged = batch.select(
-        F.lit(source).alias("source"), F.lit(batch_id).cast("bigint").alias("batch_id"), *batch.columns
-    )
-    writer = tagged.write.mode("append").format("jdbc").option("url", url).option("dbtable", table)
-    writer = writer.option("batchsize", str(batch_size))
-    if num_partitions:
-        writer = writer.option("numPartitions", str(num_partitions))
-    for key, value in (properties or {}).items():
-        writer = writer.option(key, value)
-    writer.save()
-    return rejects
+def _held_days(spark: SparkSession, path: str, file_format: str, source: str, batch_id: int, day: Column) -> set[str]:
+    """The values of ``day`` among the rows that the table holds of a batch."""
+    table = read_or_none(spark, path, file_format)
+    if table is None:
+        return set()
+    own = table.where((F.col("source") == F.lit(source)) & (F.col("batch_id") == F.lit(batch_id)))
+    return {row[0] for row in own.select(day).distinct().collect()}
 
 
 def partition_logs_by_date(

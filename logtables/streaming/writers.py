@@ -1,6 +1,6 @@
 """Streams into replay-safe tables.
 
-Every micro-batch goes through :func:`logtables.sinks.tables.append_batch` with the micro-batch id,
+Every micro-batch goes through a :class:`logtables.sinks.tables.BatchWriter` with the micro-batch id,
 so a batch replayed after a restart replaces its own rows, an empty batch writes nothing, and a
 failed write fails the query rather than being skipped.  Offsets and window state live in the
 query's checkpoint, one per sink and source.
@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from logtables.sinks.tables import append_batch
+from logtables.sinks.tables import BatchWriter, append_batch
 
 log = logging.getLogger(__name__)
 
@@ -77,6 +77,7 @@ def start_table_stream(
     limits: Sequence[tuple[str, int | None]] | None = None,
     rejects_path: str | None = None,
     on_batch: Callable[[int, int], None] | None = None,
+    writer: BatchWriter = append_batch,
     shuffle_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a query that appends each micro-batch of ``df`` to ``table_path``.
@@ -85,7 +86,7 @@ def start_table_stream(
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = append_batch(
+        rows = writer(
             batch,
             table_path,
             source,

@@ -68,3 +68,9 @@ def test_time_range_prunes_days(spark, tmp_path):
     assert found.count() == 1
     scan = found._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(event_date" in scan
+
+
+def test_errors_behind_a_deeply_nested_value_are_found(spark):
+    payload = '{"ctx":' + '{"a":[' * 60 + "1" + "]}" * 60 + ',"status":"503","host":12.50}'
+    records = spark.createDataFrame([(0, 0, payload.encode())], "partition int, offset long, value binary")
+    assert {(r["field"], r["raw"]) for r in field_type_errors(records).collect()} == {("status", '"503"'), ("host", "12.50")}
