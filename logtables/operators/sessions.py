@@ -24,7 +24,7 @@ from logtables.session import shared_dir
 MICROS = 1_000_000
 
 
-def _carry_from_earlier_slices(rows: DataFrame, value: str, reduce, carried: str) -> DataFrame:
+def carry_from_earlier_slices(rows: DataFrame, value: str, reduce, carried: str) -> DataFrame:
     """Attach, per (session_id, slice), ``reduce`` of ``value`` over the same id's earlier slices."""
     per_slice = rows.groupBy("session_id", "slice").agg(reduce(value).alias("in_slice"))
     earlier = Window.partitionBy("session_id").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -49,7 +49,7 @@ def session_activity(logs: DataFrame, gap_seconds: int = 1800, slices: int | Non
     )
     ranged = ranged.withColumn("slice", F.spark_partition_id()).checkpoint(eager=True)
     in_slice = Window.partitionBy("session_id", "slice").orderBy("event_time")
-    with_prev = _carry_from_earlier_slices(
+    with_prev = carry_from_earlier_slices(
         ranged.withColumn("prev_in_slice", F.lag("event_time").over(in_slice)), "event_time", F.max, "prev_slice_last"
     )
     previous = F.coalesce("prev_in_slice", "prev_slice_last")
@@ -58,7 +58,7 @@ def session_activity(logs: DataFrame, gap_seconds: int = 1800, slices: int | Non
         "start_time", F.when(previous.isNull() | (gap > F.lit(gap_seconds * MICROS)), F.col("event_time"))
     )
     running = in_slice.rowsBetween(Window.unboundedPreceding, 0)
-    marked = _carry_from_earlier_slices(
+    marked = carry_from_earlier_slices(
         starts.withColumn("last_start_in_slice", F.max("start_time").over(running)),
         "start_time",
         F.max,

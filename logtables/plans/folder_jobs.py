@@ -17,10 +17,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from logtables.functions.names import snake_case
 from logtables.operators import alerts, conform, dashboards, delivery, failures, metrics, normalize, outages, reports
-from logtables.operators import anomalies, context, pseudonyms, totals, usage
+from logtables.operators import anomalies, context, pseudonyms, session_paths, shifts, templates, totals, usage
 from logtables.operators import catalog as catalog_reports
 from logtables.operators import sessions
-from logtables.plans import backfill, consolidation, hybrid, live
+from logtables.plans import backfill, consolidation, hybrid, live, recovery
 from logtables.plans.layout import SINKS, Tables, read_sink, written_rows
 from logtables.plans.layout import raw_rows as layout_raw_rows
 from logtables.schemas import ALERT, ALERT_COLUMNS, LOG, LOG_COLUMNS, METRIC_COLUMNS, METRICS, RAW_LOG_TEXT_LIMITS
@@ -31,7 +31,8 @@ from logtables.sources.history import profile_history as _profile_history
 from logtables.sources.history import read_log_history
 from logtables.sources.tables import read_table
 from logtables.sources.topic import read_topic, read_topic_stream
-from logtables.streaming import carried, dedupe, recovery, silence
+from logtables.streaming import carried, dedupe, silence
+from logtables.streaming import recovery as streaming_recovery
 from logtables.streaming import metrics as streaming_metrics
 from logtables.streaming.writers import start_table_stream
 
@@ -512,7 +513,7 @@ def stream_silence_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_failure_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each failed request of the topic as a stream, when its user got through."""
-    table = _carrying_run(spark, recovery.outcomes(topic_stream(spark, data_dir)), recovery.failure_recoveries(), "failure-recovery")
+    table = _carrying_run(spark, streaming_recovery.outcomes(topic_stream(spark, data_dir)), streaming_recovery.failure_recoveries(), "failure-recovery")
     columns = "partition int, offset bigint, failed_at timestamp, service string, user_id string, recovered_at timestamp"
     if table is None:
         return spark.createDataFrame([], columns)
@@ -558,6 +559,29 @@ def consolidate_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return consolidation.clean_logs(spark, tables)
 
 
+def recover_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the recovery added to the raw logs, with the origin of their event time."""
+    tables = Tables(run_dir(spark, "recover"))
+    recovery.run_recovery(log_messages(spark, data_dir), tables)
+    table = read_sink(spark, tables.raw_logs)
+    if table is None:
+        table = spark.createDataFrame([], SINK_SCHEMAS["raw_logs"]).withColumn("source", F.lit(None).cast("string"))
+    origin = F.substring("source", len(recovery.PREFIX) + 1, 16)
+    return _split_ref(table.withColumn("time_source", origin), ["time_source", *LOG_COLUMNS])
+
+
+def latency_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return shifts.latency_shifts(log_store(spark, data_dir))
+
+
+def failure_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    return session_paths.failure_paths(log_store(spark, data_dir))
+
+
+def failure_templates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return templates.failure_templates(log_store(spark, data_dir))
+
+
 # Tables derived from the stored logs.
 
 

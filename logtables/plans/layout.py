@@ -15,7 +15,7 @@ SINKS = ("raw_logs", "service_metrics", "alerts")
 
 @dataclass(frozen=True)
 class Tables:
-    """The three shared sink tables, the quarantine of untimed records and the clean log table under one folder."""
+    """The three shared sink tables, the untimed and the lost records, and the clean log table under one folder."""
 
     root: str
 
@@ -35,6 +35,10 @@ class Tables:
     def untimed(self) -> str:
         return f"{self.root}/untimed_rejects"
 
+    @property
+    def lost_records(self) -> str:
+        return f"{self.root}/lost_records"
+
     @property
     def clean_logs(self) -> str:
         return f"{self.root}/clean_logs"
