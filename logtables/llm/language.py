@@ -22,7 +22,7 @@ CLASSES = 96
 ORDER = 3
 #: Most contexts kept, the most frequent ones; a context left out uses the next shorter one.
 MAX_CONTEXTS = 30_000
-#: The fitting sample: so many texts of a language at most, none longer than so many bytes.
+#: The fitting sample: so many texts of a language at most, and of a longer text a piece of at most so many bytes.
 SAMPLE_TEXTS, SAMPLE_BYTES = 400, 20_000
 UNKNOWN = "und"
 
@@ -122,13 +122,16 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
 
     The sample is picked by a hash of the text, so it doesn't depend on how the rows are laid out, and
     copies count once.  It is what reaches the driver: ``SAMPLE_TEXTS`` texts a language, each of
-    ``SAMPLE_BYTES`` at most.
+    ``SAMPLE_BYTES`` at most.  A longer text gives a piece from a place that its hash picks.
     """
-    size = F.octet_length("text")
-    usable = labelled.where(F.col("lang").isNotNull() & (size > 0) & (size <= SAMPLE_BYTES)).select("lang", "text", F.xxhash64("text").alias("pick"))
+    usable = labelled.where(F.col("lang").isNotNull() & (F.octet_length("text") > 0)).select("lang", "text", F.xxhash64("text").alias("pick"))
     first = Window.partitionBy("lang").orderBy("pick")
     picks = usable.select("lang", "pick").distinct().withColumn("place", F.row_number().over(first)).where(F.col("place") <= SAMPLE_TEXTS)
     sample = usable.join(F.broadcast(picks.select("lang", "pick")), ["lang", "pick"]).dropDuplicates(["lang", "pick"])
+    length = SAMPLE_BYTES // 4  # characters that fit whatever they are
+    start = F.pmod("pick", F.greatest(F.char_length("text") - length, F.lit(0)) + 1).cast("int") + 1
+    piece = F.when(F.octet_length("text") <= SAMPLE_BYTES, F.col("text")).otherwise(F.substring("text", start, F.lit(length)))
+    sample = sample.select("lang", "pick", piece.alias("text"))
     texts: dict[str, list[str]] = {}
     for row in sample.orderBy("lang", "pick").collect():
         texts.setdefault(row["lang"], []).append(row["text"])

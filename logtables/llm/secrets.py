@@ -2,7 +2,8 @@
 
 Random-looking text is no secret by itself.  A base64 or hex candidate is decoded and reported only if
 it parses: DER with nested lengths that add up, an OpenSSH private key, or a signed token whose header
-names an algorithm.  A key ends where its own lengths say, whatever text follows it.
+names an algorithm.  A key ends where its own lengths say, whatever text follows it.  Base64 may hold such
+a value encoded before.
 """
 
 from __future__ import annotations
@@ -38,6 +39,9 @@ _PEM = re.compile(
 )
 #: Where a sequence in DER or an OpenSSH key may start in a run of base64: at its start, at a line's or after a dash.
 _KEY_START = re.compile(r"(?<![^\n-])(?=M[A-P]|b3BlbnNzaC1rZXktdjEA)")
+#: How base64 starts that holds encoded text once more: a PEM key, a signed token or a key in DER.
+_TWICE = re.compile(r"LS0tLS1CRUdJTi|ZXlK|TU|TV[AB]")
+_PEM_END = re.compile(r"\s*-----END [A-Z0-9 ]+-----\s?")
 _HEX = re.compile(r"(?:[0-9a-fA-F]{2}){24,}")
 _TOKEN = re.compile(r"eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 _OPENSSH = b"openssh-key-v1\x00"
@@ -120,18 +124,18 @@ def _decoded(packed: bytes) -> bytes:
     return base64.b64decode(whole + b"=" * (-len(whole) % 4))
 
 
-def _value_at_start(packed: bytes) -> tuple[str | None, int]:
-    """The kind of key that starts a run of base64, and the characters of the key or of another DER value there."""
-    if packed.startswith(b"b3Bl"):
-        size = openssh_end(_decoded(packed))
+def _value_at(packed: bytes, at: int = 0) -> tuple[str | None, int]:
+    """The kind of key that starts there in a run of base64, and the characters of the key or of another DER value."""
+    if packed.startswith(b"b3Bl", at):
+        size = openssh_end(_decoded(packed[at:]))
         return ("openssh", -(-size * 4 // 3)) if size else (None, 0)
-    head = _decoded(packed[:8])
+    head = _decoded(packed[at : at + 8])
     size = 2 + (head[1] & 0x7F if head[1] & 0x80 else 0)
     size += int.from_bytes(head[2:size]) if head[1] & 0x80 else head[1]
     length = -(-size * 4 // 3)
-    if length > len(packed):
+    if at + length > len(packed):
         return None, 0
-    data = _decoded(packed[:length])[:size]
+    data = _decoded(packed[at : at + length])[:size]
     if is_der_key(data):
         return "der", length
     return None, length if _members(data) else 0
@@ -146,7 +150,7 @@ def _keys_in(candidate: str) -> Iterator[tuple[str, int, int]]:
         start = int(np.searchsorted(places, m.start()))
         if start < done or len(packed) - start < 32:
             continue
-        kind, length = _value_at_start(packed[start:])
+        kind, length = _value_at(packed, start)
         done = start + length
         if kind:
             end = int(places[done - 1]) + 1
@@ -154,6 +158,21 @@ def _keys_in(candidate: str) -> Iterator[tuple[str, int, int]]:
             yield kind, m.start(), end + (padding if candidate.startswith("=" * padding, end) else 0)
 
 
+def _encoded_twice(candidate: str) -> Span | None:
+    """The part of a base64 run that holds a key or token encoded before, as in the secrets of deployment files."""
+    places = [k for k, letter in enumerate(candidate) if letter not in "\r\n="]
+    inner = _decoded("".join(candidate[k] for k in places).encode()).decode("latin-1")
+    found = [span for span in find_spans(inner) if span[1] >= len(PATTERNS)]
+    if not found:
+        return None
+    _, kind, end = max(found, key=lambda span: span[2])
+    if enclosing := _PEM_END.match(inner, end):
+        end = enclosing.end()
+    close = places[min(len(places), -(-end * 4 // 3)) - 1] + 1
+    padding = "=" * (-end % 3)
+    return 0, kind, close + (len(padding) if candidate.startswith(padding, close) else 0)
+
+
 def find_spans(text: str) -> list[Span]:
     """All spans of one text, by start and then by kind.  Offsets are code points, ends exclusive."""
     found: list[Span] = []
@@ -164,10 +183,12 @@ def find_spans(text: str) -> list[Span]:
     enclosed = []
     for m in _PEM.finditer(text) if "PRIVATE KEY-----" in text else ():
         packed = re.sub(r"\s|\\[nr]|=", "", m[1]).encode()
-        if len(packed) >= 32 and (kind := _value_at_start(packed)[0]):
+        if len(packed) >= 32 and (kind := _value_at(packed)[0]):
             enclosed.append((m.start(1), KINDS.index(kind), m.end(1)))
     found += enclosed
     for m in _BASE64.finditer(text):
+        if _TWICE.match(m[0]) and (twice := _encoded_twice(m[0])):
+            found.append((m.start(), twice[1], m.start() + twice[2]))
         for kind, start, end in _keys_in(m[0]) if _KEY_START.search(m[0]) else ():
             start, end = m.start() + start, m.start() + end
             if not any(begin < end and start < close for begin, _, close in enclosed):
