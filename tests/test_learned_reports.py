@@ -28,7 +28,7 @@ def _minutes(service, latencies, skip=()):
 
 def test_planted_shifts_are_found_and_spikes_are_not(spark):
     draw = random.Random(3)
-    noise = [95 + 10 * (k % 2) for k in range(400)]
+    noise = [105 - 10 * (k % 2) for k in range(400)]
     slower = [x + (40 if k >= 200 else 0) for k, x in enumerate(noise)]
     spiky = [5000 if k % 40 == 39 and k > 60 else x for k, x in enumerate(noise)]
     flat = [7] * 100 + [6] * 100
